@@ -8,11 +8,14 @@ side gives NULL and NULLs drop out pair by pair.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -86,7 +89,12 @@ def t_two_sided_p(t: float, dof: float) -> float:
     return regularized_beta(dof / 2.0, 0.5, dof / (dof + t * t))
 
 
-@pandas_udf("double")
+# Python workers may not have this package installed; ship the UDF's code
+# with it instead of a reference to this module.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+@pandas_udf(T.DoubleType())
 def t_test_p_value(t: pd.Series, dof: pd.Series) -> pd.Series:
     """Vectorised wrapper of :func:`t_two_sided_p` for aggregated rows."""
     out = np.full(len(t), np.nan)

@@ -386,15 +386,17 @@ def column_counts_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _numeric_summary_sql() -> str:
-    cols = [("listing_id", 0), ("agent_id", 1), ("price", 7), ("area_sqm", 8), ("rooms", 9), ("has_garage", 10),
-            ("is_featured", 11), ("rating", 13), ("build_year", 14)]
+    # Spread statistics use values shifted by the column minimum, which keeps
+    # them exact for large values such as ids.
+    cols = ["listing_id", "agent_id", "price", "area_sqm", "rooms", "has_garage", "is_featured", "rating", "build_year"]
     parts = []
-    for c, _ in cols:
+    for c in cols:
         v = f"CAST({c} AS DOUBLE)"
+        d = f"({v} - (SELECT min({v}) FROM clean))"
         parts.append(
             f"SELECT '{c}' AS \"column\", count({v}) AS count, min({v}) AS min, max({v}) AS max, avg({v}) AS mean, "
-            f"median({v}) AS median, stddev_samp({v}) AS std, "
-            f"CASE WHEN count({v}) <= 3 THEN NULL WHEN stddev_pop({v}) = 0 THEN 0.0 ELSE skewness({v}) END AS skew "
+            f"median({v}) AS median, stddev_samp({d}) AS std, "
+            f"CASE WHEN count({v}) <= 3 THEN NULL WHEN stddev_pop({d}) = 0 THEN 0.0 ELSE skewness({d}) END AS skew "
             f"FROM clean"
         )
     return f"WITH clean AS ({_NAN_FREE_LISTINGS}) " + " UNION ALL ".join(parts)
@@ -814,3 +816,67 @@ def line_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def index_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price against row position in key order."""
     return charts.index_series(listings(spark, base_dir), "price", LISTING_ORDER)
+
+
+# ------------------------------------------------------------- composites
+
+
+def profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The per-column profile; the profile table is written and returned."""
+    from tablescope.plans.profile import profile
+
+    return write_result(profile(listings(spark, base_dir)), "listings_profile")
+
+
+def profile_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The profile with sketch medians and distinct counts, written and returned."""
+    from tablescope.plans.profile import profile
+
+    return write_result(profile(listings(spark, base_dir), approx=True), "listings_profile_approx")
+
+
+def column_detail_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Histogram and summary statistics of the price column."""
+    from tablescope.plans.profile import column_detail
+
+    return column_detail(listings(spark, base_dir), "price")
+
+
+def insights_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Up to six ordered findings about the listings."""
+    from tablescope.plans.profile import insights
+
+    return insights(listings(spark, base_dir))
+
+
+def recommend_charts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Up to ten recommended charts."""
+    from tablescope.plans.profile import recommend_charts
+
+    return recommend_charts(listings(spark, base_dir))
+
+
+def target_analysis_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price distribution per listing status, status taken as the target."""
+    from tablescope.plans.profile import target_analysis
+
+    return target_analysis(listings(spark, base_dir), "status", ["price", "rooms"])
+
+
+STATUS_PRICE_BOX_SQL = _box_sql("status", 8) + """
+SELECT grp AS "group", count, q1, median, q3, lower_whisker, upper_whisker, outliers FROM stats
+"""
+
+
+def dataset_digest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compact model context of the listings."""
+    from tablescope.plans.profile import dataset_digest
+
+    return dataset_digest(listings(spark, base_dir), LISTING_ORDER)
+
+
+def column_digest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Model context of the property type column."""
+    from tablescope.plans.profile import column_digest
+
+    return column_digest(listings(spark, base_dir), "property_type")

@@ -102,15 +102,23 @@ def moment_stats(df: DataFrame) -> DataFrame:
             )
         )
     )
-    v = F.col("v")
-    return long.groupBy("position").agg(
+    # Moments are computed on values shifted by the column minimum: the same
+    # variance and skew, without the cancellation that large offsets (ids,
+    # epoch-like numbers) cause in double precision.
+    base = long.groupBy("position").agg(F.min("v").alias("_shift"))
+    # One row per column: a bounded broadcast.
+    shifted = long.join(F.broadcast(base), "position").select(
+        "position", "v", (F.col("v") - F.col("_shift")).alias("d"), "_shift"
+    )
+    v, d = F.col("v"), F.col("d")
+    return shifted.groupBy("position").agg(
         F.count(v).alias("m"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.stddev_pop(v).alias("std_pop"),
-        F.skewness(v).alias("skew_pop"),
+        (F.first("_shift") + F.avg(d)).alias("mean"),
+        F.stddev_samp(d).alias("std"),
+        F.stddev_pop(d).alias("std_pop"),
+        F.skewness(d).alias("skew_pop"),
         F.count_if(v.isNotNull() & ~v.isin(0.0, 1.0)).alias("non_binary"),
     )
 
