@@ -391,18 +391,23 @@ def clean(
     dates: bool = True,
     outliers: bool = True,
     approx: bool = False,
+    protected: list[str] | None = None,
 ) -> DataFrame:
     """Clean a typed table: median and mode filling (both judged on the input),
-    date conversion of string columns by sample, then outlier capping."""
+    date conversion of string columns by sample, then outlier capping.
+    ``protected`` columns (keys) are left as they are."""
+    keep = set(protected or [])
     out = df
     if missing:
-        med = median_fill_values(df, approx=approx)
-        modes = mode_fill_values(df)
+        med = {c: v for c, v in median_fill_values(df, approx=approx).items() if c not in keep}
+        modes = {c: v for c, v in mode_fill_values(df).items() if c not in keep}
         out = impute_mode(impute_median(out, fills=med), fills=modes)
     if dates:
-        out = parse_dates_by_sample(out, order_by)
+        strings = [c for c in _string_columns(out) if c not in keep]
+        out = parse_dates_by_sample(out, order_by, columns=strings)
     if outliers:
-        out = clip_outliers(out, approx=approx)
+        numeric = [f.name for f in _numeric_fields(out) if f.name not in keep]
+        out = clip_outliers(out, columns=numeric, approx=approx)
     return out
 
 
