@@ -55,11 +55,21 @@ def nan_to_null(c: Column, dtype: T.DataType) -> Column:
 
 
 def numeric_value(name: str, dtype: T.DataType) -> Column:
-    """The column as double for statistics: NaN is NULL, booleans are 0/1."""
+    """The column as double for statistics: NaN is NULL, booleans are 0/1,
+    times are epoch seconds, text is parsed when it is a number, anything
+    else is NULL."""
     c = col_ref(name)
     if is_boolean(dtype):
         return c.cast("double")
-    return nan_to_null(c, dtype).cast("double")
+    if is_numeric(dtype):
+        return nan_to_null(c, dtype).cast("double")
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return (F.unix_micros(c.cast("timestamp")) / 1e6).cast("double")
+    if isinstance(dtype, T.DateType):
+        return (F.unix_date(c) * 86400.0).cast("double")
+    if is_string(dtype):
+        return c.try_cast("double")
+    return F.lit(None).cast("double")
 
 
 def stat_columns(schema: T.StructType, include_boolean: bool = True) -> list[str]:

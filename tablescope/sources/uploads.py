@@ -69,6 +69,36 @@ def _records_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         )
 
 
+HEADED_RECORD_SCHEMA = T.StructType(
+    RECORD_SCHEMA.fields + [T.StructField("header", T.ArrayType(T.StringType()))]
+)
+
+
+def _headed_records_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, nos, fields, headers = [], [], [], []
+        cols = batch.to_pydict()
+        for fid, sep, body in zip(cols["file_id"], cols["sep"], cols["body"]):
+            if body is None:
+                continue
+            recs = split_records(decode_body(body), sep or ",")
+            header = recs[0] if recs else []
+            for i, rec in enumerate(recs[1:], start=1):
+                ids.append(fid)
+                nos.append(i)
+                fields.append(rec)
+                headers.append(header)
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(ids, pa.int64()),
+                pa.array(nos, pa.int64()),
+                pa.array(fields, pa.list_(pa.string())),
+                pa.array(headers, pa.list_(pa.string())),
+            ],
+            names=["file_id", "record_no", "fields", "header"],
+        )
+
+
 # Executors may not have this package installed; ship the parser's code.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -85,6 +115,17 @@ def upload_records(uploads: DataFrame, id_col: str = "file_id", sep_col: str = "
     return files.mapInArrow(_records_of_batches, RECORD_SCHEMA)
 
 
+def upload_records_with_header(
+    uploads: DataFrame, id_col: str = "file_id", sep_col: str = "sep", body_col: str = "body"
+) -> DataFrame:
+    """``(file_id, record_no, fields, header)`` for every data record, the
+    file's header carried beside each record (works on streams too)."""
+    files = uploads.select(
+        F.col(id_col).cast("long").alias("file_id"), F.col(sep_col).alias("sep"), F.col(body_col).alias("body")
+    )
+    return files.mapInArrow(_headed_records_of_batches, HEADED_RECORD_SCHEMA)
+
+
 def na_to_null(c: Column) -> Column:
     return F.when(~c.isin(*NA_TOKENS), c)
 
