@@ -2,8 +2,8 @@
 
 Pearson r is computed from regression moments over complete pairs, so NULLs
 drop out pair by pair and a constant side gives NULL instead of an error.
-All pairs of a batch share one aggregate (one scan); wide tables are split
-into batches of pairs so the generated code stays small.
+All pairs share one scan: rows are unpivoted to one row per pair, and one
+small grouped aggregate answers every pair.
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ from tablescope.functions.stats import correlation_test, safe_corr
 from tablescope.operators.profiling import column_stats, with_roles
 from tablescope.operators.quantiles import running_counts
 
-PAIRS_PER_PASS = 64
-
 
 def _dtype(df: DataFrame, name: str):
     for f in df.schema.fields:
@@ -29,42 +27,38 @@ def _dtype(df: DataFrame, name: str):
 
 
 def pair_correlations(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    """``(col_a, col_b, r, pairs)`` for each listed pair of columns."""
+    """``(col_a, col_b, r, pairs)`` for each listed pair of columns.
+
+    Rows are unpivoted to one ``(pair, x, y)`` row per pair, so a single
+    small grouped aggregate (four moments) covers every pair, however many.
+    """
     spark = df.sparkSession
     if not pairs:
         return spark.createDataFrame([], "col_a string, col_b string, r double, pairs bigint")
     names = sorted({c for p in pairs for c in p})
     idx = {c: i for i, c in enumerate(names)}
     base = df.select(*[numeric_value(c, _dtype(df, c)).alias(f"_c{idx[c]}") for c in names])
-    parts = []
-    for start in range(0, len(pairs), PAIRS_PER_PASS):
-        batch = pairs[start : start + PAIRS_PER_PASS]
-        aggs = []
-        for j, (a, b) in enumerate(batch):
-            ya, xb = F.col(f"_c{idx[a]}"), F.col(f"_c{idx[b]}")
-            aggs += [safe_corr(xb, ya).alias(f"r{j}"), F.regr_count(xb, ya).alias(f"n{j}")]
-        row = base.agg(*aggs)
-        parts.append(
-            row.select(
-                F.inline(
-                    F.array(
-                        *[
-                            F.struct(
-                                F.lit(a).alias("col_a"),
-                                F.lit(b).alias("col_b"),
-                                F.col(f"r{j}").alias("r"),
-                                F.col(f"n{j}").cast("bigint").alias("pairs"),
-                            )
-                            for j, (a, b) in enumerate(batch)
-                        ]
+    long = base.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(j).alias("_pair"),
+                        F.col(f"_c{idx[a]}").alias("_x"),
+                        F.col(f"_c{idx[b]}").alias("_y"),
                     )
-                )
+                    for j, (a, b) in enumerate(pairs)
+                ]
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ).where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
+    agg = long.groupBy("_pair").agg(
+        safe_corr(F.col("_y"), F.col("_x")).alias("r"), F.count(F.lit(1)).cast("bigint").alias("pairs")
+    )
+    names_df = spark.createDataFrame([(j, a, b) for j, (a, b) in enumerate(pairs)], "_pair int, col_a string, col_b string")
+    return names_df.join(agg, "_pair", "left").select(
+        "col_a", "col_b", "r", F.coalesce(F.col("pairs"), F.lit(0)).cast("bigint").alias("pairs")
+    )
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -85,9 +85,15 @@ def distinct_counts(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> D
     )
 
 
-def moment_stats(df: DataFrame) -> DataFrame:
+def moment_stats(df: DataFrame, shifts: dict[int, float] | None = None) -> DataFrame:
     """Count, extremes and moments of every numeric or boolean column, from
-    an unpivoted ``(position, v)`` table so one small aggregate covers all."""
+    an unpivoted ``(position, v)`` table so one small aggregate covers all.
+
+    Moments are taken of values minus a per-column ``shift`` (any value
+    inside the column's range, such as its minimum): the variance and skew
+    are the same, without the cancellation that large offsets (ids,
+    epoch-like numbers) cause in double precision.
+    """
     fields = [(i, f) for i, f in enumerate(df.schema.fields) if _kind(f.dataType) in ("number", "boolean")]
     schema = (
         "position int, m bigint, min double, max double, mean double, std double, "
@@ -95,23 +101,23 @@ def moment_stats(df: DataFrame) -> DataFrame:
     )
     if not fields:
         return df.sparkSession.createDataFrame([], schema)
+    shifts = shifts or {}
     long = df.select(
         F.inline(
             F.array(
-                *[F.struct(F.lit(i).alias("position"), numeric_value(f.name, f.dataType).alias("v")) for i, f in fields]
+                *[
+                    F.struct(
+                        F.lit(i).alias("position"),
+                        numeric_value(f.name, f.dataType).alias("v"),
+                        F.lit(float(shifts.get(i) or 0.0)).alias("_shift"),
+                    )
+                    for i, f in fields
+                ]
             )
         )
     )
-    # Moments are computed on values shifted by the column minimum: the same
-    # variance and skew, without the cancellation that large offsets (ids,
-    # epoch-like numbers) cause in double precision.
-    base = long.groupBy("position").agg(F.min("v").alias("_shift"))
-    # One row per column: a bounded broadcast.
-    shifted = long.join(F.broadcast(base), "position").select(
-        "position", "v", (F.col("v") - F.col("_shift")).alias("d"), "_shift"
-    )
-    v, d = F.col("v"), F.col("d")
-    return shifted.groupBy("position").agg(
+    v, d = F.col("v"), F.col("v") - F.col("_shift")
+    return long.groupBy("position").agg(
         F.count(v).alias("m"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
@@ -143,7 +149,11 @@ def column_stats(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> Data
         aggs.append(F.count_if(nan_to_null(col_ref(f.name), f.dataType).isNull()).alias(f"miss_{i}"))
         if _kind(f.dataType) == "string":
             aggs.append(F.count_if(col_ref(f.name).rlike(DATE_PREFILTER)).alias(f"dp_{i}"))
-    counts = df.agg(*aggs).select(
+        if _kind(f.dataType) in ("number", "boolean"):
+            aggs.append(F.min(numeric_value(f.name, f.dataType)).alias(f"lo_{i}"))
+    first_pass = df.agg(*aggs).collect()[0]
+    shifts = {i: first_pass[f"lo_{i}"] for i, f in enumerate(fields) if f"lo_{i}" in first_pass.asDict()}
+    counts = df.sparkSession.createDataFrame([first_pass]).select(
         F.inline(
             F.array(
                 *[
@@ -164,7 +174,7 @@ def column_stats(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> Data
     )
     stats = (
         counts.join(distinct_counts(df, approx, rsd), "position", "left")
-        .join(moment_stats(df), "position", "left")
+        .join(moment_stats(df, shifts), "position", "left")
         .select(
             "column", "position", "kind", "n", "missing_count", "ndv", "non_binary", "date_parsed", "m",
             "min", "max", "mean", "std", "std_pop", "skew_pop",
@@ -315,10 +325,16 @@ def numeric_long(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def medians(df: DataFrame, columns: list[str], approx: bool = False) -> DataFrame:
+def medians(
+    df: DataFrame, columns: list[str], approx: bool = False, max_distinct: int | None = None
+) -> DataFrame:
     """``(column, median)`` for numeric columns; exact unless ``approx``."""
     long = numeric_long(df, columns)
-    q = approx_quantiles(long, ["column"], [0.5]) if approx else exact_quantiles(long, ["column"], [0.5])
+    q = (
+        approx_quantiles(long, ["column"], [0.5])
+        if approx
+        else exact_quantiles(long, ["column"], [0.5], max_distinct=max_distinct)
+    )
     return q.select("column", F.col("q0").alias("median"))
 
 
@@ -327,7 +343,11 @@ def numeric_summary(df: DataFrame, stats: DataFrame | None = None, approx: bool
     (or boolean, as 0/1) column, over its non-null values."""
     stats = stats if stats is not None else column_stats(df)
     cols = [f.name for f in df.schema.fields if _kind(f.dataType) in ("number", "boolean")]
-    med = medians(df, cols, approx=approx)
+    widest = None
+    if not approx and cols:
+        known = [r["ndv"] for r in stats.where(F.col("column").isin(cols)).select("ndv").collect()]
+        widest = max([k for k in known if k is not None], default=0) if None not in known else None
+    med = medians(df, cols, approx=approx, max_distinct=widest)
     s = stats.where(F.col("kind").isin("number", "boolean"))
     return (
         s.join(med, "column", "left")

@@ -75,6 +75,7 @@ def exact_quantiles(
     value: str = "v",
     buckets: int = DEFAULT_BUCKETS,
     max_buffer: int = DEFAULT_MAX_BUFFER,
+    max_distinct: int | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per ``keys`` with linear interpolation.
 
@@ -87,8 +88,17 @@ def exact_quantiles(
     most ``max_buffer`` distinct values (checked with a small aggregate), one
     weighted ``percentile`` per key finishes the job; otherwise ranks come
     from bucketed running sums, which never hold a whole key in one task.
+    A caller that already knows the largest distinct count per key passes
+    it as ``max_distinct`` and saves the check.
     """
     clean = long_df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("v"))
+    if max_distinct is not None and max_distinct <= max_buffer:
+        # The percentile buffer is a value -> count map merged map-side, so
+        # its size is bounded by the known distinct count.
+        agg = clean.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("m"), F.percentile(F.col("v"), F.array(*[F.lit(p) for p in probs])).alias("_q")
+        )
+        return agg.select(*keys, "m", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
     counts = clean.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c"))
     widest = counts.groupBy(*keys).count().agg(F.max("count")).collect()[0][0]
     if widest is None:
