@@ -151,9 +151,10 @@ def column_stats(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> Data
             aggs.append(F.count_if(col_ref(f.name).rlike(DATE_PREFILTER)).alias(f"dp_{i}"))
         if _kind(f.dataType) in ("number", "boolean"):
             aggs.append(F.min(numeric_value(f.name, f.dataType)).alias(f"lo_{i}"))
-    first_pass = df.agg(*aggs).collect()[0]
+    first_df = df.agg(*aggs)
+    first_pass = first_df.collect()[0]
     shifts = {i: first_pass[f"lo_{i}"] for i, f in enumerate(fields) if f"lo_{i}" in first_pass.asDict()}
-    counts = df.sparkSession.createDataFrame([first_pass]).select(
+    counts = df.sparkSession.createDataFrame([first_pass], first_df.schema).select(
         F.inline(
             F.array(
                 *[
