@@ -27,39 +27,68 @@ def _numeric_fields(df: DataFrame) -> list[T.StructField]:
 
 def missing_shares(df: DataFrame, columns: list[str]) -> dict[str, float]:
     """Percentage of NULL (or NaN) values per column, in one aggregate."""
+    return {c: f["missing_pct"] for c, f in column_facts(df, columns).items()}
+
+
+def column_facts(df: DataFrame, columns: list[str]) -> dict[str, dict]:
+    """Missing share and a sketch of the distinct count per column, from one
+    aggregate.  The sketch only sizes buffers; it never decides a result."""
     if not columns:
         return {}
     types = {f.name: f.dataType for f in df.schema.fields}
-    aggs = [F.count(F.lit(1)).alias("_n")] + [
-        F.count_if(nan_to_null(col_ref(c), types[c]).isNull()).alias(f"m{i}") for i, c in enumerate(columns)
-    ]
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for i, c in enumerate(columns):
+        v = nan_to_null(col_ref(c), types[c])
+        aggs += [F.count_if(v.isNull()).alias(f"m{i}"), F.approx_count_distinct(v, 0.05).alias(f"d{i}")]
     row = df.agg(*aggs).collect()[0]
     n = row["_n"]
-    return {c: (100.0 * row[f"m{i}"] / n if n else None) for i, c in enumerate(columns)}
+    return {
+        c: {"missing_pct": (100.0 * row[f"m{i}"] / n if n else None), "ndv_estimate": row[f"d{i}"]}
+        for i, c in enumerate(columns)
+    }
 
 
 def _gated(shares: dict[str, float], max_missing_pct: float) -> list[str]:
     return [c for c, p in shares.items() if p is not None and 0 < p < max_missing_pct]
 
 
-def median_fill_values(df: DataFrame, max_missing_pct: float = 30.0, approx: bool = False) -> dict[str, float]:
-    """Median per numeric column whose missing share is in (0, max)."""
-    cols = [f.name for f in _numeric_fields(df)]
-    chosen = _gated(missing_shares(df, cols), max_missing_pct)
-    if not chosen:
-        return {}
+def _distinct_hint(facts: dict[str, dict], columns: list[str]) -> int | None:
+    """A safe upper guess of the largest distinct count, for buffer sizing."""
+    known = [facts[c]["ndv_estimate"] for c in columns if c in facts]
+    if not known or None in known:
+        return None
+    return int(max(known) * 1.2) + 10
+
+
+def _long_numbers(df: DataFrame, columns: list[str]) -> DataFrame:
     types = {f.name: f.dataType for f in df.schema.fields}
-    long = df.select(
+    return df.select(
         F.inline(
             F.array(
                 *[
                     F.struct(F.lit(c).alias("column"), nan_to_null(col_ref(c), types[c]).cast("double").alias("v"))
-                    for c in chosen
+                    for c in columns
                 ]
             )
         )
     )
-    q = approx_quantiles(long, ["column"], [0.5]) if approx else exact_quantiles(long, ["column"], [0.5])
+
+
+def median_fill_values(
+    df: DataFrame, max_missing_pct: float = 30.0, approx: bool = False, facts: dict | None = None
+) -> dict[str, float]:
+    """Median per numeric column whose missing share is in (0, max)."""
+    cols = [f.name for f in _numeric_fields(df)]
+    facts = facts if facts is not None else column_facts(df, cols)
+    chosen = _gated({c: facts[c]["missing_pct"] for c in cols if c in facts}, max_missing_pct)
+    if not chosen:
+        return {}
+    long = _long_numbers(df, chosen)
+    q = (
+        approx_quantiles(long, ["column"], [0.5])
+        if approx
+        else exact_quantiles(long, ["column"], [0.5], max_distinct=_distinct_hint(facts, chosen))
+    )
     return {r["column"]: r["q0"] for r in q.collect()}
 
 
@@ -82,18 +111,36 @@ def _mode_types(dtype: T.DataType) -> bool:
     return is_string(dtype) or is_boolean(dtype) or is_datetime_type(dtype)
 
 
-def mode_fill_values(df: DataFrame, max_missing_pct: float = 30.0, columns: list[str] | None = None) -> dict:
+def mode_fill_values(
+    df: DataFrame, max_missing_pct: float = 30.0, columns: list[str] | None = None, facts: dict | None = None
+) -> dict:
     """Most frequent value (smallest on ties) per non-numeric column whose
-    missing share is in (0, max).  Each is a grouped count (partial
-    aggregation, so a hot value costs nothing extra) and a ``min_by``."""
+    missing share is in (0, max).
+
+    All chosen columns share one job: values are unpivoted as text (which
+    casts back to the column type exactly and sorts like it), counted with
+    a partial aggregate, and the winner per column is a ``min_by``.
+    """
     cols = columns if columns is not None else [f.name for f in df.schema.fields if _mode_types(f.dataType)]
-    chosen = _gated(missing_shares(df, cols), max_missing_pct)
+    facts = facts if facts is not None else column_facts(df, cols)
+    chosen = _gated({c: facts[c]["missing_pct"] for c in cols if c in facts}, max_missing_pct)
+    if not chosen:
+        return {}
+    long = df.select(
+        F.inline(
+            F.array(*[F.struct(F.lit(c).alias("column"), col_ref(c).cast("string").alias("v")) for c in chosen])
+        )
+    ).where(F.col("v").isNotNull())
+    counts = long.groupBy("column", "v").agg(F.count(F.lit(1)).alias("n"))
+    best = counts.groupBy("column").agg(
+        F.min_by("v", F.struct((-F.col("n")).alias("a"), F.col("v").alias("b"))).alias("mode")
+    )
+    types = {f.name: f.dataType for f in df.schema.fields}
     fills = {}
-    for c in chosen:
-        counts = df.where(col_ref(c).isNotNull()).groupBy(col_ref(c).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-        row = counts.agg(F.min_by("_v", F.struct((-F.col("_n")).alias("a"), F.col("_v").alias("b")))).collect()[0]
-        fills[c] = row[0]
-    return fills
+    for r in best.collect():
+        fills[r["column"]] = r["mode"]
+    # Cast the texts back to each column's type on the driver-side literal.
+    return {c: (v, types[c]) for c, v in fills.items()}
 
 
 def impute_mode(df: DataFrame, max_missing_pct: float = 30.0, fills: dict | None = None, columns=None) -> DataFrame:
@@ -104,14 +151,19 @@ def impute_mode(df: DataFrame, max_missing_pct: float = 30.0, fills: dict | None
     out = []
     for c in df.columns:
         if c in fills and fills[c] is not None:
-            out.append(F.coalesce(col_ref(c), F.lit(fills[c]).cast(types[c])).alias(c))
+            value = fills[c][0] if isinstance(fills[c], tuple) else fills[c]
+            out.append(F.coalesce(col_ref(c), F.lit(value).cast(types[c])).alias(c))
         else:
             out.append(col_ref(c))
     return df.select(*out)
 
 
 def outlier_fences(
-    df: DataFrame, columns: list[str] | None = None, k: float = 1.5, approx: bool = False
+    df: DataFrame,
+    columns: list[str] | None = None,
+    k: float = 1.5,
+    approx: bool = False,
+    max_distinct: int | None = None,
 ) -> dict[str, tuple[float, float]]:
     """Tukey fences (Q1 - k IQR, Q3 + k IQR) per numeric column."""
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -119,17 +171,11 @@ def outlier_fences(
     cols = [c for c in cols if is_numeric(types[c])]
     if not cols:
         return {}
-    long = df.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column"), nan_to_null(col_ref(c), types[c]).cast("double").alias("v"))
-                    for c in cols
-                ]
-            )
-        )
-    )
-    q = (approx_quantiles if approx else exact_quantiles)(long, ["column"], [0.25, 0.75])
+    long = _long_numbers(df, cols)
+    if approx:
+        q = approx_quantiles(long, ["column"], [0.25, 0.75])
+    else:
+        q = exact_quantiles(long, ["column"], [0.25, 0.75], max_distinct=max_distinct)
     fences = {}
     for r in q.collect():
         q1, q3 = r["q0"], r["q1"]
@@ -398,19 +444,35 @@ def clean(
     ``protected`` columns (keys) are left as they are."""
     keep = set(protected or [])
     out = df
+    facts = column_facts(df, [c for c in df.columns if c not in keep])
     if missing:
-        med = {c: v for c, v in median_fill_values(df, approx=approx).items() if c not in keep}
-        modes = {c: v for c, v in mode_fill_values(df).items() if c not in keep}
+        med = median_fill_values(df.drop(*keep), approx=approx, facts=facts)
+        modes = mode_fill_values(df.drop(*keep), facts=facts)
         out = impute_mode(impute_median(out, fills=med), fills=modes)
     if dates:
         strings = [c for c in _string_columns(out) if c not in keep]
-        out = parse_dates_by_sample(out, order_by, columns=strings)
+        chosen = sample_date_columns(out, order_by, strings)
+        out = out.select(
+            *[F.to_date(parse_date_loose(col_ref(c))).alias(c) if c in chosen else col_ref(c) for c in out.columns]
+        )
     if outliers:
         numeric = [f.name for f in _numeric_fields(out) if f.name not in keep]
-        out = clip_outliers(out, columns=numeric, approx=approx)
+        hint = _distinct_hint(facts, numeric)
+        out = clip_outliers(out, fences=outlier_fences(out, numeric, approx=approx, max_distinct=hint))
     return out
 
 
+def sample_date_columns(df: DataFrame, order_by: list[str], columns: list[str], min_parsed: int = 7) -> set[str]:
+    """String columns with at least ``min_parsed`` of their first 10 non-null
+    values parsing as dates; only the samples are read back."""
+    if not columns:
+        return set()
+    sample = first_values(df, columns, order_by).groupBy("column").agg(
+        F.count(parse_date_loose(F.col("value"))).alias("ps")
+    )
+    return {r["column"] for r in sample.where(F.col("ps") >= min_parsed).collect()}
+
+
 def clean_raw(df: DataFrame, order_by: list[str], protected: list[str] | None = None) -> DataFrame:
     """Clean an all-string table as the upload form does.
 

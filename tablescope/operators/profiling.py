@@ -342,8 +342,15 @@ def medians(
 def numeric_summary(df: DataFrame, stats: DataFrame | None = None, approx: bool = False) -> DataFrame:
     """Min, max, mean, median, sample std and bias-corrected skew per numeric
     (or boolean, as 0/1) column, over its non-null values."""
-    stats = stats if stats is not None else column_stats(df)
     cols = [f.name for f in df.schema.fields if _kind(f.dataType) in ("number", "boolean")]
+    if stats is None:
+        # Only the numeric columns are needed; positions refer to ``df``.
+        positions = {f.name: i for i, f in enumerate(df.schema.fields)}
+        sub = column_stats(df.select(*[col_ref(c) for c in cols]))
+        fix = df.sparkSession.createDataFrame(
+            [(c, positions[c]) for c in cols] or [("", 0)], "column string, _pos int"
+        )
+        stats = sub.join(fix, "column").withColumn("position", F.col("_pos")).drop("_pos")
     widest = None
     if not approx and cols:
         known = [r["ndv"] for r in stats.where(F.col("column").isin(cols)).select("ndv").collect()]
