@@ -18,6 +18,7 @@ from tablescope.functions.parsing import (
     name_hints_date,
     parse_date_loose,
 )
+from tablescope.operators.concurrent import run_together
 from tablescope.operators.quantiles import approx_quantiles, exact_quantiles
 
 
@@ -446,8 +447,11 @@ def clean(
     out = df
     facts = column_facts(df, [c for c in df.columns if c not in keep])
     if missing:
-        med = median_fill_values(df.drop(*keep), approx=approx, facts=facts)
-        modes = mode_fill_values(df.drop(*keep), facts=facts)
+        data = df.drop(*keep)
+        med, modes = run_together(
+            lambda: median_fill_values(data, approx=approx, facts=facts),
+            lambda: mode_fill_values(data, facts=facts),
+        )
         out = impute_mode(impute_median(out, fills=med), fills=modes)
     if dates:
         strings = [c for c in _string_columns(out) if c not in keep]

@@ -23,6 +23,7 @@ from tablescope.functions.columns import (
 )
 from tablescope.functions.parsing import parse_date_loose
 from tablescope.functions.stats import corrected_skew
+from tablescope.operators.concurrent import run_together
 from tablescope.operators.quantiles import approx_quantiles, exact_quantiles
 
 ROLES = ["datetime", "binary", "id", "numeric", "categorical", "text", "other"]
@@ -152,9 +153,16 @@ def column_stats(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> Data
         if _kind(f.dataType) in ("number", "boolean"):
             aggs.append(F.min(numeric_value(f.name, f.dataType)).alias(f"lo_{i}"))
     first_df = df.agg(*aggs)
-    first_pass = first_df.collect()[0]
-    shifts = {i: first_pass[f"lo_{i}"] for i, f in enumerate(fields) if f"lo_{i}" in first_pass.asDict()}
-    counts = df.sparkSession.createDataFrame([first_pass], first_df.schema).select(
+
+    def counts_then_moments():
+        first = first_df.collect()[0]
+        shifts = {i: first[f"lo_{i}"] for i, f in enumerate(fields) if f"lo_{i}" in first.asDict()}
+        return first, moment_stats(df, shifts).collect()
+
+    distinct_df = distinct_counts(df, approx, rsd)
+    (first_pass, moments), distinct = run_together(counts_then_moments, distinct_df.collect)
+    spark = df.sparkSession
+    counts = spark.createDataFrame([first_pass], first_df.schema).select(
         F.inline(
             F.array(
                 *[
@@ -173,15 +181,18 @@ def column_stats(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> Data
             )
         )
     )
-    stats = (
-        counts.join(distinct_counts(df, approx, rsd), "position", "left")
-        .join(moment_stats(df, shifts), "position", "left")
-        .select(
-            "column", "position", "kind", "n", "missing_count", "ndv", "non_binary", "date_parsed", "m",
-            "min", "max", "mean", "std", "std_pop", "skew_pop",
-        )
-        .orderBy("position")
-    )
+    moment_df = spark.createDataFrame(moments, moment_stats(df.limit(0)).schema) if moments else None
+    stats = counts.join(spark.createDataFrame(distinct, distinct_df.schema), "position", "left")
+    if moment_df is not None:
+        stats = stats.join(moment_df, "position", "left")
+    else:
+        for name, typ in (("m", "bigint"), ("min", "double"), ("max", "double"), ("mean", "double"),
+                          ("std", "double"), ("std_pop", "double"), ("skew_pop", "double"), ("non_binary", "bigint")):
+            stats = stats.withColumn(name, F.lit(None).cast(typ))
+    stats = stats.select(
+        "column", "position", "kind", "n", "missing_count", "ndv", "non_binary", "date_parsed", "m",
+        "min", "max", "mean", "std", "std_pop", "skew_pop",
+    ).orderBy("position")
     stats = _confirm_date_columns(df, stats)
     # One row per column: small enough to hold as a local table, so every
     # rule that reads it later does not rerun the aggregates.
