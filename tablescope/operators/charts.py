@@ -189,34 +189,27 @@ def box_fences(
     return rows, fences
 
 
-def box_stats(df: DataFrame, value: str, by: str | None = None, k: int | None = 10) -> DataFrame:
-    """Per group: count, quartiles, whiskers at the furthest values within
-    1.5 IQR of the box, and the number of values outside the whiskers."""
-    rows, fences = box_fences(df, value, by, k)
+def _box(
+    df: DataFrame, value: str, by: str | None, k: int | None, keep: list[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Kept rows and per-group box statistics, computed once."""
+    rows, fences = box_fences(df, value, by, k, keep)
     f = fences.withColumnRenamed("group", "_g")
     # At most k groups of fences: a bounded broadcast.
     joined = rows.select("group", "v").join(F.broadcast(f), F.col("group").eqNullSafe(F.col("_g")))
     w = joined.groupBy("_g").agg(
         F.min(F.when(F.col("v") >= F.col("_lo_fence"), F.col("v"))).alias("lower_whisker"),
         F.max(F.when(F.col("v") <= F.col("_hi_fence"), F.col("v"))).alias("upper_whisker"),
+        F.count_if(F.col("v") < F.col("_lo_fence")).alias("_below"),
+        F.count_if(F.col("v") > F.col("_hi_fence")).alias("_above"),
         F.first("count").alias("count"),
         F.first("q1").alias("q1"),
         F.first("median").alias("median"),
         F.first("q3").alias("q3"),
     )
-    whiskers = w.select(F.col("_g").alias("_w"), "lower_whisker", "upper_whisker")
-    n_out = (
-        joined.select("_g", "v")
-        .join(F.broadcast(whiskers), F.col("_g").eqNullSafe(F.col("_w")))
-        .groupBy("_g")
-        .agg(
-            F.count_if((F.col("v") < F.col("lower_whisker")) | (F.col("v") > F.col("upper_whisker"))).alias(
-                "outliers"
-            )
-        )
-        .withColumnRenamed("_g", "_o")
-    )
-    return w.join(n_out, F.col("_g").eqNullSafe(F.col("_o")), "left").select(
+    # Values outside the whiskers are exactly those outside the fences: the
+    # whiskers are the extreme values inside them.
+    stats = w.select(
         F.col("_g").alias("group"),
         F.col("count").cast("bigint").alias("count"),
         "q1",
@@ -224,8 +217,15 @@ def box_stats(df: DataFrame, value: str, by: str | None = None, k: int | None =
         "q3",
         "lower_whisker",
         "upper_whisker",
-        F.coalesce(F.col("outliers"), F.lit(0)).cast("bigint").alias("outliers"),
+        (F.col("_below") + F.col("_above")).cast("bigint").alias("outliers"),
     )
+    return rows, stats
+
+
+def box_stats(df: DataFrame, value: str, by: str | None = None, k: int | None = 10) -> DataFrame:
+    """Per group: count, quartiles, whiskers at the furthest values within
+    1.5 IQR of the box, and the number of values outside the whiskers."""
+    return _box(df, value, by, k)[1]
 
 
 def box_outliers(
@@ -233,8 +233,7 @@ def box_outliers(
 ) -> DataFrame:
     """The rows of kept groups whose value lies beyond the whiskers."""
     keep = keep or []
-    stats = box_stats(df, value, by, k)
-    rows, _ = box_fences(df, value, by, k, keep)
+    rows, stats = _box(df, value, by, k, keep)
     joined = rows.join(
         F.broadcast(stats.select(F.col("group").alias("_g"), "lower_whisker", "upper_whisker")),
         F.col("group").eqNullSafe(F.col("_g")),

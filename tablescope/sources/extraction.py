@@ -499,7 +499,7 @@ def extract_text_tables(pages: DataFrame, id_col: str, page_col: str, text_col:
         .select("source_id", F.array_join(F.transform("_pages", lambda p: p["t"]), "\n").alias("text"))
     )
     lines = texts.select("source_id", F.posexplode(F.split("text", "\r?\n")).alias("line_no", "line"))
-    stripped = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
+    stripped = F.regexp_replace(F.col("line"), r"(?U)^\s+|\s+$", "")
     kind = (
         F.when(stripped == "", "blank")
         .when(F.col("line").contains("|"), "pipe")
@@ -510,7 +510,7 @@ def extract_text_tables(pages: DataFrame, id_col: str, page_col: str, text_col:
     w = Window.partitionBy("source_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     blocks = classified.withColumn("block", F.sum(F.when(F.col("kind") == "blank", 1).otherwise(0)).over(w))
     parts = F.when(F.col("kind") == "pipe", F.split("line", r"\|")).otherwise(F.split("line", "\t"))
-    cells = F.filter(F.transform(parts, lambda c: F.regexp_replace(c, r"^\s+|\s+$", "")), lambda c: c != "")
+    cells = F.filter(F.transform(parts, lambda c: F.regexp_replace(c, r"(?U)^\s+|\s+$", "")), lambda c: c != "")
     rows = blocks.where(F.col("kind").isin("pipe", "tab")).select("source_id", "block", "line_no", cells.alias("cells"))
     tables = rows.groupBy("source_id", "block").agg(
         F.sort_array(F.collect_list(F.struct("line_no", "cells"))).alias("_rows")
