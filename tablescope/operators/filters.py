@@ -272,3 +272,16 @@ def select_columns(df: DataFrame, roles: dict[str, str], wanted_roles: list[str]
         if (wanted_roles is None or roles.get(c) in wanted_roles) and s in c.lower()
     ]
     return df.select(*[col_ref(c) for c in keep])
+
+
+def filter_summary(df: DataFrame, spec: dict, order_by: list[str], k: int = 10) -> DataFrame:
+    """The first ``k`` rows passing a filter dictionary (in ``order_by``
+    order) with the matching and the original row counts."""
+    pred = spec_predicate(df, spec)
+    counts = df.agg(F.count_if(pred).alias("matched"), F.count(F.lit(1)).alias("total")).collect()[0]
+    first = df.where(pred).orderBy(*[col_ref(c).asc() for c in order_by]).limit(k)
+    return first.select(
+        *[col_ref(c) for c in df.columns],
+        F.lit(counts["matched"]).cast("bigint").alias("matched_rows"),
+        F.lit(counts["total"]).cast("bigint").alias("total_rows"),
+    )

@@ -5,15 +5,13 @@ be stacked and stored together::
 
     series string, label string, x double, y double, count bigint
 
-A batch of charts (one per logged request or parsed idea) is answered by
-computing each distinct chart once and joining the result to the requests
-that asked for it; the number of distinct charts is bounded by the column
-combinations of the table, not by the number of requests.
+These functions draw one chart; batches of charts (logged requests, parsed
+ideas) go through :mod:`tablescope.plans.chart_batch`, which computes each
+chart family for all its specs in one job.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +21,7 @@ from tablescope.operators import charts, correlation, profiling
 
 CHART_SCHEMA = "series string, label string, x double, y double, count bigint"
 
-# Chart types a chart idea may name; anything else is drawn as a bar chart.
-IDEA_TYPES = ["bar", "line", "scatter", "pie", "box", "histogram", "heatmap", "correlation", "distribution", "boxplot"]
+from tablescope.plans.chart_batch import IDEA_TYPES
 
 
 def _empty(df: DataFrame) -> DataFrame:
@@ -221,37 +218,3 @@ def idea_chart(df: DataFrame, idea_type: str, columns: list[str], order_by: list
     if len(nums) == 1:
         return histogram_bins(df, nums[0])
     return bar_counts(df, cats[0])
-
-
-def charts_for_specs(
-    df: DataFrame, specs: DataFrame, key: str, compute, empty_ok: bool = True
-) -> DataFrame:
-    """Chart data for a table of chart specs.
-
-    ``specs`` holds a spec ``key`` (a canonical text of the chart); each
-    distinct key is computed once with ``compute(key)`` and the results are
-    stacked with their key.  A spec that cannot be drawn gets one row with
-    its ``error``.
-    """
-    keys = [r[0] for r in specs.select(key).distinct().orderBy(key).collect()]
-    parts = []
-    errors = []
-    for k in keys:
-        try:
-            parts.append(compute(k).withColumn("_key", F.lit(k)).withColumn("error", F.lit(None).cast("string")))
-        except (ValueError, KeyError, TypeError, AnalysisException) as exc:
-            errors.append((k, str(exc)))
-    spark = df.sparkSession
-    out = None
-    for p in parts:
-        out = p if out is None else out.unionByName(p)
-    if errors:
-        err = spark.createDataFrame(errors, "_key string, error string").select(
-            *[F.lit(None).cast(t).alias(n) for n, t in (f.split(" ") for f in CHART_SCHEMA.split(", "))],
-            "_key",
-            "error",
-        )
-        out = err if out is None else out.unionByName(err)
-    if out is None:
-        out = spark.createDataFrame([], CHART_SCHEMA + ", _key string, error string")
-    return out

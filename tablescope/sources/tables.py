@@ -53,3 +53,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming checkpoints")
     return root
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Save a table as CSV files with a header line and no index column."""
+    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+
+
+def export_filtered(df: DataFrame, spec: dict, path: str) -> int:
+    """Write the rows passing a filter dictionary (all rows for an empty
+    one) as CSV with a header; returns the number of rows written."""
+    from tablescope.operators.filters import spec_predicate
+
+    write_csv(df.where(spec_predicate(df, spec)), path)
+    return df.sparkSession.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).count()
