@@ -15,6 +15,13 @@ from tablescope.sources.tables import read_table, write_result
 
 # Row order used wherever "first rows" matter: listing key, then load time.
 LISTING_ORDER = ["listing_id", "loaded_at"]
+# The same order made total: rows tied on the key are ordered by their other
+# columns, so repeated keys give the same first rows on every run.
+FULL_LISTING_ORDER = LISTING_ORDER + [
+    "agent_id", "city", "district", "property_type", "listed_at", "price", "area_sqm", "rooms", "has_garage",
+    "is_featured", "energy_label", "rating", "build_year", "status", "description",
+]
+_FULL_ORDER_SQL = ", ".join(f"{c} ASC NULLS FIRST" for c in FULL_LISTING_ORDER)
 
 
 def listings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -756,6 +763,19 @@ def scatter_points_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return charts.scatter_points(listings(spark, base_dir), "area_sqm", "price", color="property_type")
 
 
+PAIR_POINTS_SQL = f"""
+WITH clean AS ({_NAN_FREE_LISTINGS}),
+long AS (
+    SELECT 'price' AS x_name, 'area_sqm' AS y_name, price AS x, area_sqm AS y, property_type AS color FROM clean
+    UNION ALL SELECT 'price', 'rooms', price, CAST(rooms AS DOUBLE), property_type FROM clean
+    UNION ALL SELECT 'area_sqm', 'price', area_sqm, price, property_type FROM clean
+    UNION ALL SELECT 'area_sqm', 'rooms', area_sqm, CAST(rooms AS DOUBLE), property_type FROM clean
+    UNION ALL SELECT 'rooms', 'price', CAST(rooms AS DOUBLE), price, property_type FROM clean
+    UNION ALL SELECT 'rooms', 'area_sqm', CAST(rooms AS DOUBLE), area_sqm, property_type FROM clean)
+SELECT * FROM long WHERE x IS NOT NULL AND y IS NOT NULL
+"""
+
+
 def pair_points_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pair-plot points of price, floor area and rooms."""
     df = listings(spark, base_dir)
@@ -765,25 +785,37 @@ def pair_points_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 PREVIEW_TOTAL_SQL = f"""
-SELECT CAST(row_number() OVER (ORDER BY listing_id, loaded_at) AS INTEGER) AS row_no, {_LISTING_COLUMNS},
+SELECT CAST(row_number() OVER (ORDER BY {_FULL_ORDER_SQL}) AS INTEGER) AS row_no, {_LISTING_COLUMNS},
        (SELECT count(*) FROM listings) AS total_rows
-FROM listings ORDER BY listing_id, loaded_at LIMIT 10
+FROM listings ORDER BY {_FULL_ORDER_SQL} LIMIT 10
 """
 
 
 def preview_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """First ten listings in key order and the row count."""
-    return rows.preview(listings(spark, base_dir), LISTING_ORDER, k=10)
+    return rows.preview(listings(spark, base_dir), FULL_LISTING_ORDER, k=10)
+
+
+FIRST_100K_SQL = f"""
+SELECT row_number() OVER (ORDER BY {_FULL_ORDER_SQL}) AS row_no, {_LISTING_COLUMNS}
+FROM listings ORDER BY {_FULL_ORDER_SQL} LIMIT 100000
+"""
 
 
 def limit_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first 100,000 listings in key order."""
-    return rows.limit_rows(listings(spark, base_dir), LISTING_ORDER, max_rows=100_000)
+    return rows.limit_rows(listings(spark, base_dir), FULL_LISTING_ORDER, max_rows=100_000)
+
+
+FIRST_CITIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY {_FULL_ORDER_SQL}) AS INTEGER) AS row_no, city AS value
+FROM listings WHERE city IS NOT NULL ORDER BY {_FULL_ORDER_SQL} LIMIT 10
+"""
 
 
 def sample_values_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """First ten non-null cities in key order."""
-    return rows.sample_values(listings(spark, base_dir), "city", LISTING_ORDER, k=10)
+    return rows.sample_values(listings(spark, base_dir), "city", FULL_LISTING_ORDER, k=10)
 
 
 def sample_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -813,9 +845,14 @@ def line_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return charts.line_series(listings(spark, base_dir), "listed_at", ["price", "area_sqm"])
 
 
+PRICE_BY_POSITION_SQL = f"""
+SELECT row_number() OVER (ORDER BY {_FULL_ORDER_SQL}) - 1 AS position, price AS y FROM listings
+"""
+
+
 def index_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price against row position in key order."""
-    return charts.index_series(listings(spark, base_dir), "price", LISTING_ORDER)
+    return charts.index_series(listings(spark, base_dir), "price", FULL_LISTING_ORDER)
 
 
 # ------------------------------------------------------------- composites

@@ -175,21 +175,25 @@ def approx_quantiles(
 def row_positions(df: DataFrame, order_cols: list[Column], num_partitions: int | None = None) -> DataFrame:
     """Add ``_position``: the 0-based place of each row in ``order_cols`` order.
 
-    Range-partitions and sorts once, counts rows per partition, and adds
-    the partition's offset (a table with one row per partition, so its
-    broadcast is bounded by the partition count).  Both branches read the
-    same shuffle output, so positions are consistent.
+    Range-partitions and sorts once, tags every row with its partition and
+    its place in it, and materializes that (range bounds come from a sample,
+    so a recomputation could cut differently).  Partition sizes then give
+    each partition's offset (a table with one row per partition, so its
+    broadcast is bounded by the partition count).
     """
+    from tablescope.sources.tables import materialize
+
     spark = df.sparkSession
     if num_partitions is None:
         num_partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    ordered = (
+    tagged = materialize(
         df.repartitionByRange(num_partitions, *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_mid", F.monotonically_increasing_id()),
+        "row_positions",
     )
-    per_part = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    per_part = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = per_part.select(
         "_part",
         F.coalesce(
@@ -197,7 +201,7 @@ def row_positions(df: DataFrame, order_cols: list[Column], num_partitions: int |
         ).alias("_offset"),
     )
     return (
-        ordered.join(F.broadcast(offsets), "_part", "inner")
+        tagged.join(F.broadcast(offsets), "_part", "inner")
         .withColumn(
             "_position",
             F.col("_offset") + (F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)),

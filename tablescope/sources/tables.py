@@ -67,3 +67,15 @@ def export_filtered(df: DataFrame, spec: dict, path: str) -> int:
 
     write_csv(df.where(spec_predicate(df, spec)), path)
     return df.sparkSession.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).count()
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Cut the lineage of ``df`` so later actions all see the same rows:
+    a reliable checkpoint when the session names a checkpoint folder, else a
+    table written under the output root."""
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+        return df.checkpoint(eager=True)
+    return write_result(df, name)

@@ -49,6 +49,10 @@ CASES = [
     ("preview_job", "PREVIEW_TOTAL_SQL"),
     ("keep_top_categories_job", "TOP_FIVE_CITIES_SQL"),
     ("line_series_job", "PRICE_AREA_SERIES_SQL"),
+    ("limit_rows_job", "FIRST_100K_SQL"),
+    ("sample_values_job", "FIRST_CITIES_SQL"),
+    ("index_series_job", "PRICE_BY_POSITION_SQL"),
+    ("pair_points_job", "PAIR_POINTS_SQL"),
 ]
 
 
