@@ -917,3 +917,132 @@ def column_digest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from tablescope.plans.profile import column_digest
 
     return column_digest(listings(spark, base_dir), "property_type")
+
+
+# ------------------------------------------------------------ role-based SQL
+
+_COLUMN_KINDS = [
+    ("listing_id", "number"), ("agent_id", "number"), ("city", "string"), ("district", "string"),
+    ("property_type", "string"), ("listed_at", "datetime"), ("loaded_at", "datetime"), ("price", "number"),
+    ("area_sqm", "number"), ("rooms", "number"), ("has_garage", "number"), ("is_featured", "number"),
+    ("energy_label", "string"), ("rating", "number"), ("build_year", "number"), ("status", "string"),
+    ("description", "string"),
+]
+
+
+def _column_facts_sql() -> str:
+    """Per column: kind, row count, distinct count, values outside {0, 1},
+    values shaped like dates, sample standard deviation."""
+    parts = []
+    for i, (c, kind) in enumerate(_COLUMN_KINDS):
+        v = f"CAST({c} AS DOUBLE)" if kind == "number" else c
+        nb = f"count(*) FILTER (WHERE {v} IS NOT NULL AND {v} NOT IN (0, 1))" if kind == "number" else "NULL"
+        dates = (
+            f"count(*) FILTER (WHERE regexp_full_match({c}, '\\d{{1,4}}[-/][A-Za-z0-9]{{1,3}}[-/]\\d{{1,4}}'))"
+            if kind == "string"
+            else "NULL"
+        )
+        std = f"stddev_samp({v} - (SELECT min({v}) FROM clean))" if kind == "number" else "NULL"
+        parts.append(
+            f"SELECT '{c}' AS \"column\", {i} AS position, '{kind}' AS kind, count(*) AS n, "
+            f"count(DISTINCT {c}) AS ndv, {nb} AS non_binary, {dates} AS date_shaped, {std} AS std, "
+            f"count(*) FILTER (WHERE {c} IS NULL) AS missing FROM clean"
+        )
+    return f"WITH clean AS ({_NAN_FREE_LISTINGS}) " + " UNION ALL ".join(parts)
+
+
+_ROLES_SQL = f"""
+SELECT *, CASE
+    WHEN kind = 'datetime' THEN 'datetime'
+    WHEN kind = 'string' AND date_shaped = n THEN 'datetime'
+    WHEN kind = 'number' AND non_binary = 0 THEN 'binary'
+    WHEN kind = 'number' AND (lower("column") LIKE '%id%' OR lower("column") LIKE '%key%') AND ndv > 0.9 * n THEN 'id'
+    WHEN kind = 'number' THEN 'numeric'
+    WHEN ndv < least(0.2 * n, 50) THEN 'categorical'
+    ELSE 'text' END AS role
+FROM ({_column_facts_sql()})
+"""
+
+ROLES_SQL = f'SELECT "column", CAST(position AS INTEGER) AS position, role FROM ({_ROLES_SQL})'
+
+OVERVIEW_SQL = f"""
+WITH r AS ({_ROLES_SQL})
+SELECT max(n) AS row_count, CAST(count(*) AS INTEGER) AS column_count,
+       CASE WHEN max(n) > 0 THEN 100.0 * sum(missing) / (max(n) * count(*)) END AS missing_pct,
+       CAST(count(*) FILTER (WHERE role = 'datetime') AS INTEGER) AS n_datetime,
+       CAST(count(*) FILTER (WHERE role = 'binary') AS INTEGER) AS n_binary,
+       CAST(count(*) FILTER (WHERE role = 'id') AS INTEGER) AS n_id,
+       CAST(count(*) FILTER (WHERE role = 'numeric') AS INTEGER) AS n_numeric,
+       CAST(count(*) FILTER (WHERE role = 'categorical') AS INTEGER) AS n_categorical,
+       CAST(count(*) FILTER (WHERE role = 'text') AS INTEGER) AS n_text,
+       CAST(0 AS INTEGER) AS n_other
+FROM r
+"""
+
+HEALTH_SQL = f"""
+WITH o AS ({OVERVIEW_SQL})
+SELECT 100.0 - missing_pct AS completeness,
+       CAST(CASE WHEN n_datetime > 0 THEN 100 ELSE 0 END AS INTEGER) AS timeliness,
+       CAST(85 AS INTEGER) AS uniqueness, CAST(92 AS INTEGER) AS consistency, CAST(90 AS INTEGER) AS validity,
+       CAST(floor((100.0 - missing_pct + 92 + 90) / 3 + 0.5) AS BIGINT) AS score
+FROM o
+"""
+
+TARGETS_SQL = f"""
+WITH r AS ({_ROLES_SQL}),
+t AS (
+    SELECT "column", position, 'class' AS kind, 0 AS grp FROM r WHERE role IN ('binary', 'categorical') AND ndv < 10
+    UNION ALL
+    SELECT "column", position, 'value', 1 FROM r
+    WHERE role = 'numeric' AND std > 0 AND lower("column") NOT LIKE '%id%')
+SELECT CAST(row_number() OVER (ORDER BY grp, position) AS INTEGER) AS rank, "column", kind FROM t
+"""
+
+GROUP_COLUMN_SQL = f"""
+WITH r AS ({_ROLES_SQL})
+SELECT arg_min("column", position) AS "column" FROM r
+WHERE ndv <= 10 AND "column" NOT IN ('price', 'area_sqm')
+"""
+
+
+def _pairs_sql() -> str:
+    cols = [c for c, k in _COLUMN_KINDS if k == "number"]
+    pos = {c: i for i, (c, _) in enumerate(_COLUMN_KINDS)}
+    parts = []
+    for a_i, a in enumerate(cols):
+        for b in cols[a_i + 1:]:
+            parts.append(
+                f"SELECT '{a}' AS col_a, '{b}' AS col_b, {pos[a]} AS pa, {pos[b]} AS pb, "
+                f"regr_sxx(CAST({b} AS DOUBLE), CAST({a} AS DOUBLE)) AS sxx, "
+                f"regr_syy(CAST({b} AS DOUBLE), CAST({a} AS DOUBLE)) AS syy, "
+                f"regr_sxy(CAST({b} AS DOUBLE), CAST({a} AS DOUBLE)) AS sxy FROM clean"
+            )
+    return f"""
+WITH clean AS ({_NAN_FREE_LISTINGS}),
+r AS ({_ROLES_SQL}),
+scope AS (SELECT "column" FROM r WHERE role IN ('numeric', 'binary')),
+p AS ({" UNION ALL ".join(parts)}),
+c AS (SELECT col_a, col_b, pa, pb,
+             CASE WHEN sxx > 0 AND syy > 0 THEN greatest(-1.0, least(1.0, sxy / sqrt(sxx * syy))) END AS r
+      FROM p WHERE col_a IN (SELECT "column" FROM scope) AND col_b IN (SELECT "column" FROM scope)),
+strong AS (SELECT *, abs(r) AS abs_r FROM c WHERE abs(r) > 0.5)
+"""
+
+
+STRONG_PAIRS_SQL = _pairs_sql() + """
+SELECT col_a, col_b, r, abs_r, CAST(row_number() OVER (ORDER BY abs_r DESC, pa, pb) AS INTEGER) AS rank FROM strong
+"""
+
+TOP_CORRELATIONS_SQL = f"""
+WITH s AS ({STRONG_PAIRS_SQL})
+SELECT *, CASE WHEN abs_r > 0.8 THEN 'very strong' WHEN abs_r > 0.6 THEN 'strong' ELSE 'moderate' END AS strength
+FROM s WHERE rank <= 10
+"""
+
+AREA_PARTNERS_SQL = _pairs_sql() + """
+, mine AS (
+    SELECT CASE WHEN col_a = 'area_sqm' THEN col_b ELSE col_a END AS partner,
+           CASE WHEN col_a = 'area_sqm' THEN pb ELSE pa END AS ppos, r, abs_r
+    FROM strong WHERE 'area_sqm' IN (col_a, col_b))
+SELECT partner, r, abs_r, CAST(row_number() OVER (ORDER BY abs_r DESC, ppos) AS INTEGER) AS rank FROM mine
+"""

@@ -53,6 +53,14 @@ CASES = [
     ("sample_values_job", "FIRST_CITIES_SQL"),
     ("index_series_job", "PRICE_BY_POSITION_SQL"),
     ("pair_points_job", "PAIR_POINTS_SQL"),
+    ("infer_roles_job", "ROLES_SQL"),
+    ("dataset_overview_job", "OVERVIEW_SQL"),
+    ("health_score_job", "HEALTH_SQL"),
+    ("target_candidates_job", "TARGETS_SQL"),
+    ("pick_group_column_job", "GROUP_COLUMN_SQL"),
+    ("strong_pairs_job", "STRONG_PAIRS_SQL"),
+    ("top_correlations_job", "TOP_CORRELATIONS_SQL"),
+    ("related_columns_job", "AREA_PARTNERS_SQL"),
 ]
 
 
