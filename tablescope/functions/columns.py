@@ -72,15 +72,6 @@ def numeric_value(name: str, dtype: T.DataType) -> Column:
     return F.lit(None).cast("double")
 
 
-def stat_columns(schema: T.StructType, include_boolean: bool = True) -> list[str]:
-    """Names of the columns that numeric statistics cover, in table order."""
-    out = []
-    for f in schema.fields:
-        if is_numeric(f.dataType) or (include_boolean and is_boolean(f.dataType)):
-            out.append(f.name)
-    return out
-
-
 def value_as_text(name: str, dtype: T.DataType) -> Column:
     """The value as a string, NaN as NULL, booleans as ``true``/``false``."""
     c = nan_to_null(col_ref(name), dtype)

@@ -8,7 +8,6 @@ plain SQL over a view named ``listings``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablescope.operators import charts, cleaning, correlation, filters, profiling, rows
 from tablescope.sources.tables import read_table, write_result

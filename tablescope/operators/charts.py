@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablescope.functions.columns import col_ref, nan_to_null, numeric_value, value_as_text
+from tablescope.functions.columns import col_ref, numeric_value, value_as_text
 from tablescope.operators.quantiles import exact_quantiles, row_positions
 
 

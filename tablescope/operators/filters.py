@@ -42,9 +42,6 @@ def filter_range(df: DataFrame, col: str, lo, hi) -> DataFrame:
     return df.where(range_predicate(df, col, lo, hi))
 
 
-_COMPARE = {"equals": "==", "greater than": ">", "less than": "<"}
-
-
 def compare_predicate(df: DataFrame, col: str, op: str, value) -> Column:
     v = _value(df, col)
     lit = F.lit(value)
