@@ -197,7 +197,7 @@ def clip_outliers(
     """Cap every numeric column to its Tukey fences.
 
     Rows and NULLs are kept, NaN becomes NULL, and the capped columns become
-    double (ids and 0/1 flags included, as in the original tool).
+    double (ids and 0/1 flags included).
     """
     fences = outlier_fences(df, columns, k, approx) if fences is None else fences
     types = {f.name: f.dataType for f in df.schema.fields}
