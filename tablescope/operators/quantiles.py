@@ -24,6 +24,8 @@ _SPLIT_ACCURACY = 10000
 # hold.  Below it the exact ``percentile`` over (value, count) pairs is used;
 # above it, the bucketed running sums.
 DEFAULT_MAX_BUFFER = 200_000
+# Most keys whose split points are held as a local table.
+MAX_LOCAL_SPLIT_KEYS = 10_000
 
 
 def _split_probs(buckets: int) -> Column:
@@ -42,6 +44,15 @@ def running_counts(
     splits = counts.groupBy(*keys).agg(
         F.percentile_approx(value, _split_probs(buckets), _SPLIT_ACCURACY).alias("_splits")
     )
+    # The split points are fixed before use, so a recomputed task (after a
+    # lost executor) assigns every value to the same bucket again: a local
+    # table when there are few keys, else a materialized one.
+    if splits.limit(MAX_LOCAL_SPLIT_KEYS + 1).count() <= MAX_LOCAL_SPLIT_KEYS:
+        splits = counts.sparkSession.createDataFrame(splits.collect(), splits.schema)
+    else:
+        from tablescope.sources.tables import materialize
+
+        splits = materialize(splits, "quantile_splits")
     bucketed = counts.join(splits, keys, "inner").select(
         *[F.col(k) for k in keys],
         F.col(value),
