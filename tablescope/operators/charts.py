@@ -195,8 +195,9 @@ def _box(
     """Kept rows and per-group box statistics, computed once."""
     rows, fences = box_fences(df, value, by, k, keep)
     f = fences.withColumnRenamed("group", "_g")
-    # At most k groups of fences: a bounded broadcast.
-    joined = rows.select("group", "v").join(F.broadcast(f), F.col("group").eqNullSafe(F.col("_g")))
+    # With a group limit the fences are at most k rows: a bounded broadcast.
+    f = F.broadcast(f) if k is not None or by is None else f
+    joined = rows.select("group", "v").join(f, F.col("group").eqNullSafe(F.col("_g")))
     w = joined.groupBy("_g").agg(
         F.min(F.when(F.col("v") >= F.col("_lo_fence"), F.col("v"))).alias("lower_whisker"),
         F.max(F.when(F.col("v") <= F.col("_hi_fence"), F.col("v"))).alias("upper_whisker"),
@@ -234,10 +235,9 @@ def box_outliers(
     """The rows of kept groups whose value lies beyond the whiskers."""
     keep = keep or []
     rows, stats = _box(df, value, by, k, keep)
-    joined = rows.join(
-        F.broadcast(stats.select(F.col("group").alias("_g"), "lower_whisker", "upper_whisker")),
-        F.col("group").eqNullSafe(F.col("_g")),
-    )
+    whiskers = stats.select(F.col("group").alias("_g"), "lower_whisker", "upper_whisker")
+    whiskers = F.broadcast(whiskers) if k is not None or by is None else whiskers
+    joined = rows.join(whiskers, F.col("group").eqNullSafe(F.col("_g")))
     return joined.where((F.col("v") < F.col("lower_whisker")) | (F.col("v") > F.col("upper_whisker"))).select(
         "group", *[F.col(f"_keep{i}").alias(c) for i, c in enumerate(keep)], F.col("v").alias(value)
     )
