@@ -28,6 +28,11 @@ def raw_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return table
 
 
+def data_first(df: DataFrame) -> DataFrame:
+    """The record columns first (so their positions count from 0), keys last."""
+    return df.select(*_data_columns(df), *KEYS)
+
+
 def _data_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in KEYS]
 
@@ -55,25 +60,25 @@ def upload_preview_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def parse_dates_by_hint_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which upload columns are dates by name or look, and what converts."""
-    df = raw_records(spark, base_dir)
+    df = data_first(raw_records(spark, base_dir))
     return cleaning.parse_dates_by_hint_report(df, RECORD_ORDER, _data_columns(df))
 
 
 def parse_dates_by_sample_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which upload columns become dates by their first ten values."""
-    df = raw_records(spark, base_dir)
+    df = data_first(raw_records(spark, base_dir))
     return cleaning.parse_dates_by_sample_report(df, RECORD_ORDER, _data_columns(df))
 
 
 def coerce_numeric_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which upload columns become numbers (over 70% numeric)."""
-    df = raw_records(spark, base_dir)
+    df = data_first(raw_records(spark, base_dir))
     return cleaning.coerce_numeric_report(df, columns=_data_columns(df))
 
 
 def tag_categoricals_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which upload columns are categories (few distinct values)."""
-    df = raw_records(spark, base_dir)
+    df = data_first(raw_records(spark, base_dir))
     return cleaning.tag_categoricals_report(df, columns=_data_columns(df))
 
 
