@@ -21,7 +21,6 @@ from tablescope.operators import charts, correlation, profiling
 
 CHART_SCHEMA = "series string, label string, x double, y double, count bigint"
 
-from tablescope.plans.chart_batch import IDEA_TYPES
 
 
 def _empty(df: DataFrame) -> DataFrame:
@@ -136,85 +135,24 @@ def index_line(df: DataFrame, y: str, order_by: list[str]) -> DataFrame:
 
 
 def custom_chart(df: DataFrame, chart_type: str, config: dict, order_by: list[str]) -> DataFrame:
-    """Data for a custom chart request ``{chart_type, config}``: bar (x, y,
+    """Data for one custom chart request ``{chart_type, config}``: bar (x, y,
     color), line (x, y, color), scatter (x, y, color), box (x, y), histogram
     (column, bins), pie (column, top_n), heatmap (columns).  Unknown columns
-    or types give an error."""
-    cols = set(df.columns)
-
-    def need(*names):
-        for n in names:
-            v = config.get(n)
-            if not isinstance(v, str) or v not in cols:
-                raise ValueError(f"chart needs a known column for {n!r}")
-        return [config[n] for n in names]
-
-    color = config.get("color") if config.get("color") in cols else None
-    if chart_type == "bar":
-        x, y = need("x", "y")
-        return bar_sums(df, x, y, color)
-    if chart_type == "line":
-        x, y = need("x", "y")
-        return line_over(df, x, [y], color)
-    if chart_type == "scatter":
-        x, y = need("x", "y")
-        return points(df, x, y, color)
-    if chart_type == "box":
-        (y,) = need("y")
-        x = config.get("x") if config.get("x") in cols else None
-        return box_rows(df, y, x, k=None)
-    if chart_type == "histogram":
-        (c,) = need("column")
-        bins = config.get("bins") if isinstance(config.get("bins"), int) and config.get("bins") > 0 else 20
-        return histogram_bins(df, c, bins)
-    if chart_type == "pie":
-        (c,) = need("column")
-        top = config.get("top_n") if isinstance(config.get("top_n"), int) and config.get("top_n") > 0 else 10
-        return pie_slices(df, c, top_n=top)
-    if chart_type == "heatmap":
-        columns = [c for c in config.get("columns") or [] if isinstance(c, str) and c in cols]
-        if len(columns) < 2:
-            raise ValueError("a heatmap needs at least two known columns")
-        return heatmap_cells(df, columns)
-    raise ValueError(f"unknown chart type: {chart_type!r}")
+    or types raise ``ValueError``."""
+    from tablescope.plans.chart_batch import batch_charts, custom_spec
+
+    spec = custom_spec(df, "chart", chart_type, config)
+    return batch_charts(df, [spec], [], order_by).drop("key", "error")
 
 
 def idea_chart(df: DataFrame, idea_type: str, columns: list[str], order_by: list[str], ndv: dict | None = None) -> DataFrame:
-    """Data for a loose chart idea ``{type, columns}``, as the idea viewer
+    """Data for one loose chart idea ``{type, columns}``, as the idea viewer
     draws it; unknown columns are dropped and an unknown type is a bar."""
-    kind = (idea_type or "").lower()
-    kind = kind if kind in IDEA_TYPES else "bar"
-    valid = [c for c in columns if c in df.columns]
-    if not valid:
-        raise ValueError("no valid columns for this chart")
-    n = len(valid)
-    if kind == "bar":
-        return bar_sums(df, valid[0], valid[1], valid[2] if n > 2 else None) if n >= 2 else bar_counts(df, valid[0])
-    if kind == "line":
-        return line_over(df, valid[0], [valid[1]]) if n >= 2 else index_line(df, valid[0], order_by)
-    if kind == "scatter" and n >= 2:
-        return points(df, valid[0], valid[1], valid[2] if n > 2 else None)
-    if kind == "pie":
-        return bar_counts(df, valid[0], k=15)
-    if kind in ("box", "boxplot"):
-        return box_rows(df, valid[1], valid[0], k=None) if n >= 2 else box_rows(df, valid[0])
-    if kind == "histogram":
-        return histogram_bins(df, valid[0])
-    if kind in ("heatmap", "correlation"):
-        if n < 2:
-            raise ValueError("a correlation heatmap needs at least two columns")
-        return heatmap_cells(df, valid)
-    if kind == "distribution":
-        return density_bins(df, [c for c in valid[:5] if _is_num(df, c)])
-    # Generic fallback by column types (reached by a one-column scatter).
-    nums = [c for c in valid if _is_num(df, c)]
+    from tablescope.plans.chart_batch import batch_charts, idea_spec
+
     if ndv is None:
-        ndv = {r["column"]: r["ndv"] for r in profiling.column_stats(df.select(*[col_ref(c) for c in valid])).collect()}
-    cats = [c for c in valid if not _is_num(df, c) or (ndv.get(c) or 0) < 10]
-    if len(nums) >= 2:
-        return points(df, nums[0], nums[1])
-    if len(nums) == 1 and cats:
-        return bar_sums(df, cats[0], nums[0])
-    if len(nums) == 1:
-        return histogram_bins(df, nums[0])
-    return bar_counts(df, cats[0])
+        valid = [c for c in columns if c in df.columns]
+        stats = profiling.column_stats(df.select(*[col_ref(c) for c in valid])) if valid else None
+        ndv = {r["column"]: r["ndv"] for r in stats.collect()} if stats is not None else {}
+    spec = idea_spec(df, "idea", idea_type, columns, ndv)
+    return batch_charts(df, [spec], [], order_by).drop("key", "error")
