@@ -355,13 +355,7 @@ def numeric_summary(df: DataFrame, stats: DataFrame | None = None, approx: bool
     (or boolean, as 0/1) column, over its non-null values."""
     cols = [f.name for f in df.schema.fields if _kind(f.dataType) in ("number", "boolean")]
     if stats is None:
-        # Only the numeric columns are needed; positions refer to ``df``.
-        positions = {f.name: i for i, f in enumerate(df.schema.fields)}
-        sub = column_stats(df.select(*[col_ref(c) for c in cols]))
-        fix = df.sparkSession.createDataFrame(
-            [(c, positions[c]) for c in cols] or [("", 0)], "column string, _pos int"
-        )
-        stats = sub.join(fix, "column").withColumn("position", F.col("_pos")).drop("_pos")
+        return _numeric_summary_alone(df, cols, approx)
     widest = None
     if not approx and cols:
         known = [r["ndv"] for r in stats.where(F.col("column").isin(cols)).select("ndv").collect()]
@@ -384,6 +378,42 @@ def numeric_summary(df: DataFrame, stats: DataFrame | None = None, approx: bool
     )
 
 
+def _numeric_summary_alone(df: DataFrame, cols: list[str], approx: bool) -> DataFrame:
+    """Numeric summary without the full column statistics: one pass for the
+    minimum (the shift for stable moments) and a distinct-count sketch (to
+    size the median buffers), then moments and medians side by side."""
+    spark = df.sparkSession
+    schema = (
+        "column string, position int, count bigint, min double, max double, mean double, "
+        "median double, std double, skew double"
+    )
+    if not cols:
+        return spark.createDataFrame([], schema)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    positions = {f.name: i for i, f in enumerate(df.schema.fields)}
+    first = df.agg(
+        *[F.min(numeric_value(c, types[c])).alias(f"lo{i}") for i, c in enumerate(cols)],
+        *[F.approx_count_distinct(numeric_value(c, types[c]), 0.05).alias(f"d{i}") for i, c in enumerate(cols)],
+    ).collect()[0]
+    sub = df.select(*[col_ref(c) for c in cols])
+    shifts = {i: first[f"lo{i}"] for i in range(len(cols))}
+    hint = int(max(first[f"d{i}"] for i in range(len(cols))) * 1.2) + 10
+    moments, meds = run_together(
+        moment_stats(sub, shifts).collect,
+        medians(sub, cols, approx=approx, max_distinct=None if approx else hint).collect,
+    )
+    med = {r["column"]: r["median"] for r in meds}
+    rows = []
+    for r in sorted(moments, key=lambda r: r["position"]):
+        c = cols[r["position"]]
+        m = r["m"]
+        skew = None
+        if m is not None and m > 3:
+            skew = 0.0 if r["std_pop"] == 0 else r["skew_pop"] * ((m * (m - 1)) ** 0.5) / (m - 2)
+        rows.append((c, positions[c], m, r["min"], r["max"], r["mean"], med.get(c), r["std"], skew))
+    return spark.createDataFrame(rows, schema)
+
+
 def quartiles(df: DataFrame, columns: list[str], approx: bool = False) -> DataFrame:
     """Min, Q1, median, Q3 and max per column (linear interpolation)."""
     long = numeric_long(df, columns)
