@@ -12,8 +12,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from tablescope.operators import cleaning
-from tablescope.sources.tables import read_table, write_result
-from tablescope.sources.uploads import read_uploads_raw, read_uploads_typed, upload_preview
+from tablescope.sources.tables import materialize, read_table, write_result
+from tablescope.sources.uploads import read_uploads_raw, read_uploads_typed, upload_preview, upload_records
 
 RECORD_ORDER = ["file_id", "record_no"]
 KEYS = ["file_id", "record_no"]
@@ -23,8 +23,14 @@ def uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "csv_uploads")
 
 
+def parsed_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every record of every upload, parsed once and materialized, so the
+    several passes of a cleaning job do not parse the bodies again."""
+    return materialize(upload_records(uploads(spark, base_dir)), "upload_records_parsed")
+
+
 def raw_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    table, _ = read_uploads_raw(uploads(spark, base_dir))
+    table, _ = read_uploads_raw(uploads(spark, base_dir), records=parsed_records(spark, base_dir))
     return table
 
 
@@ -92,7 +98,7 @@ def upload_clean_raw_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def upload_clean_typed_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed records cleaned (median and mode filling, dates, outliers);
     the cleaned table is written and returned."""
-    table, bad = read_uploads_typed(uploads(spark, base_dir))
+    table, bad = read_uploads_typed(uploads(spark, base_dir), records=parsed_records(spark, base_dir))
     write_result(bad, "upload_quarantine")
     cleaned = cleaning.clean(table, RECORD_ORDER, protected=KEYS)
     return write_result(cleaned, "uploads_cleaned")
@@ -103,7 +109,7 @@ def upload_analyze_job(spark: SparkSession, base_dir: str) -> DataFrame:
     findings, returned together as ``(section, item, name, detail)`` rows."""
     from tablescope.plans.profile import PROFILE_SCHEMA, chart_specs, gather_facts, insight_texts, profile_rows
 
-    table, _ = read_uploads_typed(uploads(spark, base_dir))
+    table, _ = read_uploads_typed(uploads(spark, base_dir), records=parsed_records(spark, base_dir))
     cleaned = cleaning.clean(table, RECORD_ORDER, protected=KEYS).drop(*KEYS)
     cleaned = write_result(cleaned, "uploads_cleaned")
     facts = gather_facts(cleaned)

@@ -453,16 +453,22 @@ def clean(
             lambda: mode_fill_values(data, facts=facts),
         )
         out = impute_mode(impute_median(out, fills=med), fills=modes)
-    if dates:
-        strings = [c for c in _string_columns(out) if c not in keep]
-        chosen = sample_date_columns(out, order_by, strings)
+    # Date conversion touches only string columns and capping only numeric
+    # ones, so their two decisions are taken side by side.
+    strings = [c for c in _string_columns(out) if c not in keep] if dates else []
+    numeric = [f.name for f in _numeric_fields(out) if f.name not in keep] if outliers else []
+    hint = _distinct_hint(facts, numeric)
+    filled = out
+    chosen, fences = run_together(
+        lambda: sample_date_columns(filled, order_by, strings),
+        lambda: outlier_fences(filled, numeric, approx=approx, max_distinct=hint) if numeric else {},
+    )
+    if chosen:
         out = out.select(
             *[F.to_date(parse_date_loose(col_ref(c))).alias(c) if c in chosen else col_ref(c) for c in out.columns]
         )
     if outliers:
-        numeric = [f.name for f in _numeric_fields(out) if f.name not in keep]
-        hint = _distinct_hint(facts, numeric)
-        out = clip_outliers(out, fences=outlier_fences(out, numeric, approx=approx, max_distinct=hint))
+        out = clip_outliers(out, fences=fences)
     return out
 
 

@@ -156,10 +156,14 @@ def split_by_width(records: DataFrame, header: list[str]) -> tuple[DataFrame, Da
     return good, bad
 
 
-def read_uploads_raw(uploads: DataFrame, header: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+def read_uploads_raw(
+    uploads: DataFrame, header: list[str] | None = None, records: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """All uploaded records as all-string columns named by the header, with
-    missing-value tokens as NULL; plus the quarantined records."""
-    records = upload_records(uploads)
+    missing-value tokens as NULL; plus the quarantined records.  Pass
+    ``records`` (from :func:`upload_records`, possibly materialized) to
+    avoid parsing the bodies again."""
+    records = records if records is not None else upload_records(uploads)
     header = header if header is not None else upload_header(records)
     good, bad = split_by_width(records, header)
     table = good.select(
@@ -213,9 +217,11 @@ def apply_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
     return df.select(*cols)
 
 
-def read_uploads_typed(uploads: DataFrame, header: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+def read_uploads_typed(
+    uploads: DataFrame, header: list[str] | None = None, records: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """As :func:`read_uploads_raw`, with per-column types inferred over all rows."""
-    raw, bad = read_uploads_raw(uploads, header)
+    raw, bad = read_uploads_raw(uploads, header, records)
     data_cols = [c for c in raw.columns if c not in ("file_id", "record_no")]
     return apply_types(raw, infer_types(raw, data_cols)), bad
 
