@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tablescope.functions.columns import numeric_value
 from tablescope.functions.stats import correlation_test, safe_corr
+from tablescope.operators.concurrent import run_together
 from tablescope.operators.profiling import column_stats, with_roles
 from tablescope.operators.quantiles import running_counts
 
@@ -169,8 +170,15 @@ def spearman_test(df: DataFrame, x: str, y: str) -> DataFrame:
     xv = numeric_value(x, _dtype(df, x))
     yv = numeric_value(y, _dtype(df, y))
     pairs = df.select(xv.alias("x"), yv.alias("y")).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    rx = average_ranks(pairs.select(F.col("x").alias("v"))).select(F.col("v").alias("x"), F.col("rank").alias("rx"))
-    ry = average_ranks(pairs.select(F.col("y").alias("v"))).select(F.col("v").alias("y"), F.col("rank").alias("ry"))
+    # The two rank tables are independent; their split points are found side by side.
+    rx, ry = run_together(
+        lambda: average_ranks(pairs.select(F.col("x").alias("v"))).select(
+            F.col("v").alias("x"), F.col("rank").alias("rx")
+        ),
+        lambda: average_ranks(pairs.select(F.col("y").alias("v"))).select(
+            F.col("v").alias("y"), F.col("rank").alias("ry")
+        ),
+    )
     ranked = pairs.join(rx, "x").join(ry, "y")
     row = ranked.agg(
         F.count(F.lit(1)).cast("bigint").alias("m"), safe_corr(F.col("ry"), F.col("rx")).alias("rho")
