@@ -54,6 +54,16 @@ def nan_to_null(c: Column, dtype: T.DataType) -> Column:
     return c
 
 
+def epoch_micros(c: Column, dtype: T.DataType | None = None) -> Column:
+    """Microseconds since 1970-01-01 00:00.  A time without zone is counted
+    on its own wall clock, so the session time zone (and its daylight-saving
+    shifts) never changes the result."""
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(c)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, c.cast("timestamp_ntz"))
+
+
 def numeric_value(name: str, dtype: T.DataType) -> Column:
     """The column as double for statistics: NaN is NULL, booleans are 0/1,
     times are epoch seconds, text is parsed when it is a number, anything
@@ -64,7 +74,7 @@ def numeric_value(name: str, dtype: T.DataType) -> Column:
     if is_numeric(dtype):
         return nan_to_null(c, dtype).cast("double")
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return (F.unix_micros(c.cast("timestamp")) / 1e6).cast("double")
+        return (epoch_micros(c, dtype) / 1e6).cast("double")
     if isinstance(dtype, T.DateType):
         return (F.unix_date(c) * 86400.0).cast("double")
     if is_string(dtype):

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from tablescope.functions.columns import (
     col_ref,
+    epoch_micros,
     is_boolean,
     is_datetime_type,
     is_numeric,
@@ -54,7 +55,7 @@ def _distinct_key(name: str, dtype: T.DataType) -> tuple[Column, Column]:
     if kind in ("number", "boolean"):
         return numeric_value(name, dtype), F.lit(None).cast("string")
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(col_ref(name).cast("timestamp")).cast("double"), F.lit(None).cast("string")
+        return epoch_micros(col_ref(name), dtype).cast("double"), F.lit(None).cast("string")
     if isinstance(dtype, T.DateType):
         return F.unix_date(col_ref(name)).cast("double"), F.lit(None).cast("string")
     return F.lit(None).cast("double"), col_ref(name).cast("string")
@@ -519,7 +520,7 @@ def date_range(df: DataFrame, columns: list[str]) -> DataFrame:
         )
         for i, c in enumerate(columns)
     ]
-    secs = F.unix_micros(F.col("latest").cast("timestamp")) - F.unix_micros(F.col("earliest").cast("timestamp"))
+    secs = epoch_micros(F.col("latest")) - epoch_micros(F.col("earliest"))
     return row.select(F.inline(F.array(*structs))).select(
         "column",
         "earliest",

@@ -14,8 +14,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tablescope.functions.columns import col_ref, is_datetime_type, is_numeric
+from tablescope.functions.columns import col_ref, epoch_micros, is_datetime_type, is_numeric
 from tablescope.functions.parsing import parse_date_loose
 from tablescope.operators import charts, correlation, profiling
 
@@ -124,7 +125,7 @@ def line_over(df: DataFrame, x: str, ys: list[str], color: str | None = None) ->
     if is_numeric(xt):
         xnum = F.col("_x").cast("double")
     else:
-        xnum = (F.unix_micros(F.col("_x").cast("timestamp")) / 1e6).cast("double")
+        xnum = (epoch_micros(F.col("_x"), xt if isinstance(xt, T.TimestampType) else None) / 1e6).cast("double")
     series = F.col("_name") if not color else F.concat_ws(" / ", F.col("_name"), F.col("_c"))
     return _shape(long, series=series, label=F.col("_x").cast("string"), x=xnum, y=F.col("_v"))
 
