@@ -37,6 +37,7 @@ FILTER_BLOCKS = 1 << 20  # of 64 bits: 8 MB in every task
 #: Different segments with one anchor that are sorted in one go.  Larger sets
 #: are dealt out by the hash of the suffixes.
 CROWD = 20_000
+BROADCAST_ROWS = 100_000  # most large sets whose sizes are broadcast
 SLICE_BYTES = 2_000_000  # of segments sorted at once, at least
 _powers: dict[int, np.ndarray] = {}
 
@@ -97,11 +98,10 @@ def segments(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return hashes.of(at, at + ANCHOR), hashes.of(first, last + PASSAGE), first, last
 
 
-def _occurrence(anchor: np.ndarray, whole: np.ndarray, first: np.ndarray, seed: int) -> np.ndarray:
-    """A number for one segment of one document."""
-    mixed = anchor.view(np.uint64) ^ (whole.view(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
-    mixed ^= (first.astype(np.uint64) + np.uint64(seed & (2**64 - 1))) * np.uint64(0x9E3779B97F4A7C15)
-    return ((mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(2)).astype(np.int64)
+def _occurrence(whole, first, seed):
+    """A number for one segment of one document, from columns or from arrays."""
+    xor = Column.bitwiseXOR if isinstance(whole, Column) else np.bitwise_xor
+    return xor(xor(whole, first * 16_777_216), seed)
 
 
 def _filter(keys: DataFrame, key: str) -> np.ndarray:
@@ -110,7 +110,7 @@ def _filter(keys: DataFrame, key: str) -> np.ndarray:
     for shift in (20, 26, 32, 38):
         place = F.shiftright(key, shift).bitwiseAND(F.lit(63)).cast("int")
         bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    filled = keys.select((F.col(key) % FILTER_BLOCKS).alias("block"), bits.alias("bits")).groupBy("block").agg(F.bit_or("bits").alias("bits"))
+    filled = keys.select((F.col(key).bitwiseAND(F.lit(FILTER_BLOCKS - 1))).alias("block"), bits.alias("bits")).groupBy("block").agg(F.bit_or("bits").alias("bits"))
     rows = filled.toArrow()
     bloom = np.zeros(FILTER_BLOCKS, np.int64)
     bloom[rows["block"].to_numpy()] = rows["bits"].to_numpy()
@@ -118,7 +118,7 @@ def _filter(keys: DataFrame, key: str) -> np.ndarray:
 
 
 def _in_filter(keys: np.ndarray, bloom: np.ndarray) -> np.ndarray:
-    blocks, hit = bloom[keys % FILTER_BLOCKS], np.ones(len(keys), bool)
+    blocks, hit = bloom[keys & (FILTER_BLOCKS - 1)], np.ones(len(keys), bool)
     for shift in (20, 26, 32, 38):
         hit &= (blocks >> (keys >> shift & 63) & 1).astype(bool)
     return hit
@@ -166,9 +166,10 @@ def _sorted_suffixes(table: pa.Table) -> Iterator[pa.RecordBatch]:
     if not len(table):
         return
     # Exact repeats of a row are one document: each segment counts once.
-    seed, first = table["seed"].to_numpy(), table["first"].to_numpy()
-    table = table.filter(pa.array(np.append(True, (np.diff(seed) != 0) | (np.diff(first) != 0))))
     texts = table["string"].to_pylist()
+    place = list(zip(table["seed"].to_pylist(), table["first"].to_pylist(), texts))
+    new = [i == 0 or place[i] != place[i - 1] for i in range(len(place))]
+    table, texts = table.filter(pa.array(new)), [t for t, keep in zip(texts, new) if keep]
     first, shares, share = (table[c].to_numpy() for c in ("first", "shares", "share"))
     sizes = np.array([len(t) for t in texts])
     data = np.frombuffer(b"".join(texts), np.uint8)
@@ -206,33 +207,40 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     twice = spark.sparkContext.broadcast(_filter(anchors.groupBy("anchor").count().where("count > 1"), "anchor"))
 
     def shared(text: bytes, seed: int) -> list:
-        anchor, whole, first, last = segments(np.frombuffer(text, np.uint8))
-        hit = _in_filter(anchor, twice.value)
-        return [c[hit] for c in (anchor, whole, first, last, _occurrence(anchor, whole, first, seed))]
+        found = segments(np.frombuffer(text, np.uint8))
+        hit = _in_filter(found[0], twice.value)
+        return [c[hit] for c in found]
 
     head = f"id {id_type}, seed long, anchor long, "
-    found = materialize(_per_text(docs, head + "whole long, first long, last long, occurrence long", shared), "segments")
+    found = materialize(_per_text(docs, head + "whole long, first long, last long", shared), "segments")
     place = F.struct(F.isnull("id").alias("no_id"), "id", "seed", "first")
-    earliest = found.groupBy("anchor", "whole").agg(F.min(F.struct(place.alias("place"), "occurrence")).alias("earliest"), F.max(place).alias("latest"))
-    again = earliest.where("latest <> earliest.place")
-    whole_ones = found.join(again, ["anchor", "whole"]).where(place != F.col("earliest.place")).select("id", "seed", "first", "last")
+    crowds = found.groupBy("anchor").agg(F.min("whole").alias("a"), F.max("whole").alias("b"), F.count("*").alias("n"))
+    earliest = found.groupBy("anchor", "whole").agg(F.min(place).alias("earliest"), F.count("*").alias("copies"))
+    known = materialize(
+        earliest.join(crowds.where("a <> b").select("anchor", "n"), "anchor", "left").where("copies > 1 or n is not null"),
+        "repeated_segments",
+    )
+    again = known.where("copies > 1").select("anchor", "whole", "earliest")
+    whole_ones = found.join(again, ["anchor", "whole"]).where(place != F.col("earliest")).select("id", "seed", "first", "last")
 
-    crowds = earliest.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    contested = earliest.join(crowds, "anchor").select(F.col("earliest.occurrence").alias("occurrence"))
+    contested = known.where("n is not null").select(
+        _occurrence(F.col("whole"), F.col("earliest.first"), F.col("earliest.seed")).alias("occurrence")
+    )
     wanted = spark.sparkContext.broadcast(_filter(contested, "occurrence"))
 
     def strings(text: bytes, seed: int) -> list:
         anchor, whole, first, last = segments(np.frombuffer(text, np.uint8))
-        hit = _in_filter(_occurrence(anchor, whole, first, seed), wanted.value)
+        hit = _in_filter(_occurrence(whole, first, seed), wanted.value)
         return [anchor[hit], first[hit], [text[a : b + PASSAGE] for a, b in zip(first[hit].tolist(), last[hit].tolist())]]
 
-    shares = F.coalesce(F.ceil(F.col("n") / CROWD), F.lit(1))
+    large = known.where(F.col("n") > CROWD).select("anchor", F.ceil(F.col("n") / CROWD).alias("shares")).distinct()
+    if large.count() <= BROADCAST_ROWS:
+        large = F.broadcast(large)
     to_sort = (
         _per_text(docs, head + "first long, string binary", strings)
-        .join(crowds.where(F.col("n") > CROWD), "anchor", "left")
-        .withColumn("shares", shares)
+        .join(large, "anchor", "left")
+        .withColumn("shares", F.coalesce("shares", F.lit(1)))
         .withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
-        .drop("n")
         .repartition("anchor", "share")
         .sortWithinPartitions("anchor", "share", F.isnull("id"), "id", "seed", "first")
     )
@@ -249,8 +257,14 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     and are judged on the given texts.  NULL counts as an empty text; NULL ids
     come last.  Exact repeats of a row, id included, are one document.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("seed"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.hash(id_col, text_col).cast("long").alias("seed"), F.col(text_col).alias("text"))
     ranges = repeated_ranges(rows).groupBy("id", "seed").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
+    ranges = materialize(ranges, "repeated_ranges")
+    touched = docs.sparkSession.sparkContext.broadcast(_filter(ranges.select(F.xxhash64("id", "seed").alias("document")), "document"))
+
+    @F.pandas_udf("boolean")
+    def may_lose_bytes(document: pd.Series) -> pd.Series:
+        return pd.Series(_in_filter(document.to_numpy(), touched.value))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cut(texts: pd.Series, first: pd.Series, last: pd.Series) -> pd.DataFrame:
@@ -268,9 +282,14 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
             made.append((len(data), int(gone.sum()), spans, data[~gone].tobytes()))
         return pd.DataFrame(made, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    same = rows["seed"].eqNullSafe(ranges["seed"]) & rows["id"].eqNullSafe(ranges["id"])
-    joined = rows.join(ranges, same, "left").select(rows["id"].alias(id_col), cut("text", "first", "last").alias("cut"))
-    return joined.select(id_col, "cut.*")
+    # Only texts that may lose something are shuffled to their ranges.
+    marked = may_lose_bytes(F.xxhash64("id", "seed"))
+    some = rows.where(marked)
+    same = (some["seed"] == ranges["seed"]) & some["id"].eqNullSafe(ranges["id"])
+    nothing = F.lit(None).cast("array<bigint>")
+    joined = some.join(ranges, same, "left").select(some["id"], "text", "first", "last")
+    joined = joined.unionByName(rows.where(~marked).select("id", "text", nothing.alias("first"), nothing.alias("last")))
+    return joined.select(F.col("id").alias(id_col), cut("text", "first", "last").alias("cut")).select(id_col, "cut.*")
 
 
 def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
