@@ -38,7 +38,8 @@ FILTER_BLOCKS = 1 << 20  # of 64 bits: 8 MB in every task
 #: are dealt out by the hash of the suffixes.
 CROWD = 20_000
 BROADCAST_ROWS = 100_000  # most large sets whose sizes are broadcast
-SLICE_BYTES = 2_000_000  # of segments sorted at once, at least
+SLICE_BYTES = 500_000  # of segments that a task gathers before it sorts
+SLICE_ROWS = 2_000  # segments sorted at once, unless one anchor has more
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -155,11 +156,22 @@ def _later_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         table = pa.concat_tables(held).combine_chunks()
         group = np.stack([table["anchor"].to_numpy(), table["share"].to_numpy()])
         open_from = len(table) - int(np.argmax((group[:, ::-1] != group[:, -1:]).any(axis=0)) or len(table))
-        if open_from:  # the last anchor may go on in the next batch
-            yield from _sorted_suffixes(table.slice(0, open_from))
+        # The last anchor may go on in the next batch.
+        yield from _whole_groups(table.slice(0, open_from), group[:, :open_from])
         held = [table.slice(open_from)]
     if held:
-        yield from _sorted_suffixes(pa.concat_tables(held).combine_chunks())
+        table = pa.concat_tables(held).combine_chunks()
+        yield from _whole_groups(table, np.stack([table["anchor"].to_numpy(), table["share"].to_numpy()]))
+
+
+def _whole_groups(table: pa.Table, group: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Sort a few thousand segments at a time, never parting a group."""
+    ends = np.append(np.flatnonzero((np.diff(group, axis=1) != 0).any(axis=0)) + 1, len(table))
+    start = 0
+    for end, following in zip(ends, np.append(ends[1:], len(table) + SLICE_ROWS)):
+        if following - start > SLICE_ROWS:
+            yield from _sorted_suffixes(table.slice(start, end - start))
+            start = end
 
 
 def _sorted_suffixes(table: pa.Table) -> Iterator[pa.RecordBatch]:
