@@ -25,6 +25,7 @@ EMBEDDING = 6  # numbers per byte
 SAMPLES_PER_LANGUAGE = 1000  # most training texts taken per language
 SNIPPET_CHARS = 400  # characters taken from each of them, at a hashed place
 CHUNK = 64  # windows scored at once, so that the arrays stay in cache
+TEXTS = 200  # texts cut into windows at once
 UNDETERMINED = "und"
 
 
@@ -167,9 +168,10 @@ def language_of(model: ByteConvNet, text: Column) -> Column:
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         labels = np.array(model.labels, object)
         for batch in batches:
-            windows, owner, weight = _windows([(t or "").encode() for t in batch])
             total = np.zeros((len(batch), len(labels)))
-            np.add.at(total, owner, model.probabilities(windows) * weight[:, None])
+            for i in range(0, len(batch), TEXTS):
+                windows, owner, weight = _windows([(t or "").encode() for t in batch.iloc[i : i + TEXTS]])
+                np.add.at(total, owner + i, model.probabilities(windows) * weight[:, None])
             total /= np.maximum(total.sum(axis=1, keepdims=True), 1e-12)
             yield pd.DataFrame({"lang": labels[total.argmax(axis=1)], "score": total.max(axis=1).clip(0, 1)})
 
