@@ -22,6 +22,9 @@ NUMERIC_TYPES = (
 )
 
 
+DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def col_ref(name: str) -> Column:
     """A column reference that survives dots, spaces and backticks in names."""
     return F.col("`" + name.replace("`", "``") + "`")
@@ -78,15 +81,14 @@ def numeric_value(name: str, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DateType):
         return (F.unix_date(c) * 86400.0).cast("double")
     if is_string(dtype):
-        return c.try_cast("double")
+        # The cast alone would also read "1d" and "NaN".
+        return F.when(F.trim(c).rlike(DECIMAL), c.try_cast("double"))
     return F.lit(None).cast("double")
 
 
 def value_as_text(name: str, dtype: T.DataType) -> Column:
     """The value as a string, NaN as NULL, booleans as ``true``/``false``."""
     c = nan_to_null(col_ref(name), dtype)
-    if isinstance(dtype, T.TimestampNTZType) or isinstance(dtype, T.TimestampType):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     return c.cast("string")
 
 

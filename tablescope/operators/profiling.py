@@ -52,6 +52,8 @@ _STATS_SCHEMA = (
 def _distinct_key(name: str, dtype: T.DataType) -> tuple[Column, Column]:
     """A typed grouping key for distinct counting: (number, text)."""
     kind = _kind(dtype)
+    if isinstance(dtype, (T.LongType, T.DecimalType)):  # a double holds 53 bits only
+        return F.lit(None).cast("double"), col_ref(name).cast("string")
     if kind in ("number", "boolean"):
         return numeric_value(name, dtype), F.lit(None).cast("string")
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):

@@ -32,7 +32,7 @@ def _split_probs(buckets: int) -> Column:
     return F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
 
 
-def running_counts(
+def _running_counts(
     counts: DataFrame,
     keys: list[str],
     value: str = "v",
@@ -79,7 +79,7 @@ def running_counts(
     )
 
 
-def exact_quantiles(
+def _exact_quantiles(
     long_df: DataFrame,
     keys: list[str],
     probs: list[float],
@@ -122,7 +122,7 @@ def exact_quantiles(
             F.percentile(F.col("v"), F.array(*[F.lit(p) for p in probs]), F.col("c")).alias("_q"),
         )
         return agg.select(*keys, "m", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
-    ranked = running_counts(counts, keys, "v", "c", buckets)
+    ranked = _running_counts(counts, keys, "v", "c", buckets)
     totals = ranked.groupBy(*keys).agg(F.sum("c").alias("m"))
     targets = totals.select(
         *keys,
@@ -166,6 +166,40 @@ def exact_quantiles(
     )
 
 
+def _packed(keys: list[str]) -> Column:
+    """The keys as one struct: unlike NULL itself, a struct of NULLs equals
+    another in joins, so groups with a NULL key are kept."""
+    return F.struct(*[F.col(k) for k in keys]).alias("_key")
+
+
+def running_counts(counts: DataFrame, keys: list[str], value: str = "v", weight: str = "c", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add ``before``: the total ``weight`` of rows with the same keys and a
+    smaller ``value``.  ``counts`` must hold each (keys, value) once."""
+    if not keys:
+        return _running_counts(counts, keys, value, weight, buckets)
+    ranked = _running_counts(counts.select(_packed(keys), value, weight), ["_key"], value, weight, buckets)
+    return ranked.select("_key.*", value, weight, "before")
+
+
+def exact_quantiles(
+    long_df: DataFrame,
+    keys: list[str],
+    probs: list[float],
+    value: str = "v",
+    buckets: int = DEFAULT_BUCKETS,
+    max_buffer: int = DEFAULT_MAX_BUFFER,
+    max_distinct: int | None = None,
+) -> DataFrame:
+    """Exact quantiles of ``value`` per ``keys`` with linear interpolation: one
+    row per key (NULL keys included) with ``m``, the number of non-null
+    values, and one double column ``q{i}`` per entry of ``probs``."""
+    rest = (probs, value, buckets, max_buffer, max_distinct)
+    if not keys:
+        return _exact_quantiles(long_df, keys, *rest)
+    found = _exact_quantiles(long_df.select(_packed(keys), value), ["_key"], *rest)
+    return found.select("_key.*", "m", *[f"q{i}" for i in range(len(probs))])
+
+
 def approx_quantiles(
     long_df: DataFrame,
     keys: list[str],

@@ -21,6 +21,7 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from html.parser import HTMLParser
 from xml.etree import ElementTree as ET
 
@@ -52,9 +53,6 @@ _ARROW_TABLE = pa.schema(
     ]
 )
 
-# Largest uncompressed member read from an Office file.
-MAX_MEMBER_BYTES = 64 * 1024 * 1024
-
 
 # ------------------------------------------------------------------- HTML
 
@@ -178,6 +176,7 @@ def html_tables(html: str) -> list[tuple[int, str, list[str], list[list[str]]]]:
         has_thead = any(r["section"] == "thead" for r in t.rows)
         if has_thead:
             headers = [_cell_text(c) for r in t.rows if r["section"] == "thead" for c in r["cells"] if c["tag"] == "th"]
+            headers = headers or [_cell_text(c) for c in t.rows[0]["cells"]]
         else:
             headers = [_cell_text(c) for c in t.rows[0]["cells"]] if t.rows else []
         if t.tbody_no > 0:
@@ -205,9 +204,6 @@ _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
 
 def _read_member(z: zipfile.ZipFile, name: str) -> bytes:
-    info = z.getinfo(name)
-    if info.file_size > MAX_MEMBER_BYTES:
-        raise ValueError(f"{name} is larger than {MAX_MEMBER_BYTES} bytes uncompressed")
     return z.read(name)
 
 
@@ -243,10 +239,9 @@ def _is_date_format(code: str) -> bool:
 
 
 def _number_text(v: str) -> str:
-    x = float(v)
-    if x.is_integer() and abs(x) < 1e16:
-        return str(int(x))
-    return repr(x)
+    """The shortest decimal form, without exponent or needless point."""
+    text = format(Decimal(repr(float(v))), "f")
+    return text.rstrip("0").rstrip(".") if "." in text else text
 
 
 def _col_index(ref: str) -> int:
@@ -370,7 +365,7 @@ def _tables_batches(kind_of, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                 found = kind_of(kind, doc)
             except Exception as exc:
                 found = None
-                err = f"{type(exc).__name__}: {exc}"[:500]
+                err = f"{type(exc).__name__}: {exc}"
             if found is None:
                 for k, v in zip(_ARROW_TABLE.names, (sid, None, None, None, None, err)):
                     out[k].append(v)
@@ -416,7 +411,7 @@ def _xlsx_first_sheet_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
                 name, path = wb.sheets[0]
                 found = [(name, rno, cells, None) for rno, cells in wb.rows(path)]
             except Exception as exc:
-                found = [(None, None, None, f"{type(exc).__name__}: {exc}"[:500])]
+                found = [(None, None, None, f"{type(exc).__name__}: {exc}")]
             for name, rno, cells, err in found:
                 for k, v in zip(schema.names, (fid, name, rno, cells, err)):
                     out[k].append(v)

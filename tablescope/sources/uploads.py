@@ -13,6 +13,7 @@ from __future__ import annotations
 import csv
 import io
 import sys
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -47,7 +48,9 @@ def decode_body(body: bytes) -> str:
 
 
 def split_records(text: str, sep: str) -> list[list[str]]:
-    """Records of one delimited text; a final empty line is no record."""
+    """Records of one delimited text; a final empty line is no record.
+    Fields may be of any length."""
+    csv.field_size_limit(sys.maxsize)
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar='"', doublequote=True)
     return [row for row in reader]
 
