@@ -31,6 +31,7 @@ GOLAY_BITS, GOLAY_DATA_BITS, GOLAY_POLYNOMIAL = 23, 12, 0b101011100011
 #: Fingerprints sharing one key are compared with each other up to this many.
 #: Larger sets are linked through the values one bit away, without pairs.
 DENSE = 48
+BROADCAST_ROWS = 500_000  # most dropped documents whose ids and hashes are broadcast
 #: Shingles whose bits are summed at once, so that memory does not follow the text.
 CHUNK = 1 << 16
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -190,10 +191,17 @@ def drop_near_duplicates(
     stay as they are."""
     grouped = _grouped(docs, id_col, text_col, shingle_words, max_distance)
     kept = grouped.groupBy("component").agg(F.min(F.struct(F.isnull("id").alias("no_id"), "id", "copy")).alias("kept"))
+    is_kept = F.col("id").eqNullSafe(F.col("kept.id")) & (F.col("copy") == F.col("kept.copy"))
+    judged = grouped.join(kept, "component").groupBy("id", "copy").agg(F.first(is_kept).alias("stays"), F.count("*").alias("n"))
+    judged = materialize(judged.where("n > 1 or not stays"), "near_duplicates")
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("copy"))
-    chosen = rows["id"].eqNullSafe(F.col("kept.id")) & (rows["copy"] == F.col("kept.copy"))
-    # Exact repeats of a chosen row, id included, still stand side by side.
-    return rows.join(kept.select("kept"), chosen, "left_semi").dropDuplicates(["id", "copy"]).select("row.*")
+    gone = judged.where("not stays").select(F.col("id").alias("gone_id"), F.col("copy").alias("gone_copy"))
+    if gone.count() <= BROADCAST_ROWS:  # then the texts need not be shuffled
+        gone = F.broadcast(gone)
+    left = rows.join(gone, F.col("id").eqNullSafe(F.col("gone_id")) & (F.col("copy") == F.col("gone_copy")), "left_anti")
+    if judged.where("stays").count():  # exact repeats of a kept row, id included
+        left = left.dropDuplicates(["id", "copy"])
+    return left.select("row.*")
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
