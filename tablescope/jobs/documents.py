@@ -6,6 +6,7 @@ error rows (or quarantine rows) and never fail a job.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -90,8 +91,11 @@ def page_tables_latest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     incoming = extracted.join(fetches, "source_id").select(
         "url", "fetched_at", "source_id", "table_index", "title", "headers", "rows"
     )
-    store = T.VersionedStore(spark, os.path.join(output_root(spark), "page_tables_latest"))
-    return T.merge_latest_by_key(store, incoming, fetches, "url", ["fetched_at", "source_id"])
+    # Each input folder has a store of its own.
+    source = hashlib.sha256(os.path.normpath(base_dir).encode()).hexdigest()[:16]
+    store = T.VersionedStore(spark, os.path.join(output_root(spark), "page_tables_latest", source))
+    merged = T.merge_latest_by_key(store, incoming, fetches, "url", ["fetched_at", "source_id"])
+    return merged.where(F.col("table_index").isNotNull())
 
 
 def extracted_table_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -110,7 +110,8 @@ class VersionedStore:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
-    def versions(self) -> list[int]:
+    def versions(self, complete: bool = True) -> list[int]:
+        """Numbers of the snapshots, on request with interrupted ones."""
         fs, path = self._fs()
         if not fs.exists(path):
             return []
@@ -118,7 +119,7 @@ class VersionedStore:
         for st in fs.listStatus(path):
             name = st.getPath().getName()
             m = re.fullmatch(r"v(\d{6})", name)
-            if m and fs.exists(st.getPath().suffix("/_SUCCESS")):
+            if m and (not complete or fs.exists(st.getPath().suffix("/_SUCCESS"))):
                 out.append(int(m.group(1)))
         return sorted(out)
 
@@ -129,7 +130,7 @@ class VersionedStore:
         return self.spark.read.parquet(f"{self.root}/v{v[-1]:06d}")
 
     def commit(self, df: DataFrame) -> DataFrame:
-        v = self.versions()
+        v = self.versions(complete=False)  # an interrupted write keeps its number
         nxt = (v[-1] + 1) if v else 1
         path = f"{self.root}/v{nxt:06d}"
         df.write.mode("errorifexists").parquet(path)
@@ -145,8 +146,12 @@ def merge_latest_by_key(
     in ``order`` (newest wins, compared in that order), even for keys without
     rows.  For every key the rows of the newer of stored and incoming fetch
     are kept, so rerunning a batch changes nothing and a newer fetch
-    replaces all rows of its key (also when it has none).
+    replaces all rows of its key.  A key whose fetch has no rows is stored
+    as one row with NULL in all other columns, so that an older batch cannot
+    bring its former rows back.
     """
+    columns = incoming.columns
+    incoming = fetches.select(key, *order).join(incoming.drop(*order), key, "left").select(*columns)
     current = store.current()
     if current is None:
         return store.commit(incoming)
