@@ -29,7 +29,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Words are cut out by this pattern and encoded one by one.
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 SLICE_BYTES = 2_000_000  # of text that is worked on at once
-KNOWN_WORDS = 400_000  # encoded words that a task remembers
+KNOWN_WORDS = 200_000  # encoded words that a task remembers
 
 LONG_WORD = 100  # bytes
 
@@ -95,11 +95,22 @@ def read_ranks(path: str) -> list[bytes]:
     return [ranks[i] for i in range(len(ranks))]
 
 
-class Codec:
-    """Encoder and decoder of one task."""
+class Database:
+    """An in-memory DuckDB of one task."""
 
-    def __init__(self, tokens: list[bytes]):
+    def __init__(self):
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
+
+    def _table(self, name: str, **columns) -> None:
+        view = pa.table({k: pa.array(v) for k, v in columns.items()})
+        self.db.register("given", view)
+        self.db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM given")
+        self.db.unregister("given")
+
+
+class Encoder(Database):
+    def __init__(self, tokens: list[bytes]):
+        super().__init__()
         self.rank = {token: i for i, token in enumerate(tokens)}
         self.known: dict[str, bytes] = {}
         pairs = [
@@ -109,15 +120,8 @@ class Codec:
             if t[:i] in self.rank and t[i:] in self.rank
         ]
         self._table("merges", **dict(zip(("first_id", "second_id", "id"), np.array(pairs or [(-1, -1, -1)], np.int32).T)))
-        self._table("vocabulary", id=np.arange(len(tokens), dtype=np.int32), piece=[t.hex() for t in tokens])
         self.byte_ids = np.array([self.rank[bytes([b])] for b in range(256)], np.int32)
 
-    def _table(self, name: str, **columns) -> None:
-        view = pa.table({k: pa.array(v) for k, v in columns.items()})
-        self.db.register("given", view)
-        self.db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM given")
-        self.db.unregister("given")
-
     def _learn(self, words: list[str]) -> None:
         """Encode words and remember their ids."""
         raw = [w.encode() for w in words]
@@ -156,6 +160,12 @@ class Codec:
         self._learn(sorted(new))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+
+class Decoder(Database):
+    def __init__(self, tokens: list[bytes]):
+        super().__init__()
+        self._table("vocabulary", id=np.arange(len(tokens), dtype=np.int32), piece=[t.hex() for t in tokens])
+
     def decode(self, encoded: list[bytes]) -> list[bytes]:
         sizes = np.array([len(e) // 4 for e in encoded])
         if not sizes.sum():
@@ -187,10 +197,10 @@ def encode(text: Column, tokens: list[bytes]) -> Column:
 
     @F.pandas_udf("binary")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = Codec(tokens)
+        encoder = Encoder(tokens)
         for batch in batches:
             texts = [t or "" for t in batch]
-            yield pd.Series([ids for part in _slices(texts, SLICE_BYTES) for ids in codec.encode(part)], dtype=object)
+            yield pd.Series([ids for part in _slices(texts, SLICE_BYTES) for ids in encoder.encode(part)], dtype=object)
 
     return run(text)
 
@@ -200,10 +210,10 @@ def decode(ids: Column, tokens: list[bytes]) -> Column:
 
     @F.pandas_udf("binary")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = Codec(tokens)
+        decoder = Decoder(tokens)
         for batch in batches:
             parts = _slices([i or b"" for i in batch], SLICE_BYTES)
-            yield pd.Series([text for part in parts for text in codec.decode(part)], dtype=object)
+            yield pd.Series([text for part in parts for text in decoder.decode(part)], dtype=object)
 
     return run(ids)
 
