@@ -13,126 +13,9 @@ chart family for all its specs in one job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tablescope.functions.columns import col_ref, epoch_micros, is_datetime_type, is_numeric
-from tablescope.functions.parsing import parse_date_loose
-from tablescope.operators import charts, correlation, profiling
-
-CHART_SCHEMA = "series string, label string, x double, y double, count bigint"
-
-
-
-def _empty(df: DataFrame) -> DataFrame:
-    return df.sparkSession.createDataFrame([], CHART_SCHEMA)
-
-
-def _shape(
-    df: DataFrame,
-    series=None,
-    label=None,
-    x=None,
-    y=None,
-    count=None,
-) -> DataFrame:
-    def lit(c, t):
-        return c if c is not None else F.lit(None).cast(t)
-
-    return df.select(
-        lit(series, "string").cast("string").alias("series"),
-        lit(label, "string").cast("string").alias("label"),
-        lit(x, "double").cast("double").alias("x"),
-        lit(y, "double").cast("double").alias("y"),
-        lit(count, "bigint").cast("bigint").alias("count"),
-    )
-
-
-def _is_num(df: DataFrame, c: str) -> bool:
-    return is_numeric(df.schema[c].dataType)
-
-
-def bar_counts(df: DataFrame, col: str, k: int | None = None) -> DataFrame:
-    vc = charts.value_counts(df, col, k=k)
-    return _shape(vc, label=F.col("value"), x=F.col("rank"), y=F.col("count"), count=F.col("count"))
-
-
-def bar_sums(df: DataFrame, x: str, y: str, color: str | None = None) -> DataFrame:
-    gs = charts.grouped_sum(df, x, y, color)
-    return _shape(gs, series=F.col("color") if color else None, label=F.col("x"), y=F.col("total"), count=F.col("rows"))
-
-
-def histogram_bins(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
-    h = charts.histogram(df, col, bins)
-    return _shape(h, series=F.lit(col), label=F.col("bin"), x=F.col("lo"), y=F.col("hi"), count=F.col("count"))
-
-
-def density_bins(df: DataFrame, columns: list[str], bins: int = 30) -> DataFrame:
-    if not columns:
-        return _empty(df)
-    d = charts.density(df, columns, bins)
-    return _shape(d, series=F.col("column"), label=F.col("bin"), x=F.col("lo"), y=F.col("density"), count=F.col("count"))
-
-
-def pie_slices(df: DataFrame, col: str, top_n: int = 10, max_categories: int = 15) -> DataFrame:
-    s = charts.category_shares(df, col, top_n=top_n, max_categories=max_categories)
-    return _shape(s, label=F.col("value"), y=F.col("share"), count=F.col("count"))
-
-
-def points(df: DataFrame, x: str, y: str, color: str | None = None) -> DataFrame:
-    p = charts.scatter_points(df, x, y, color=color)
-    return _shape(p, series=F.col("color"), x=F.col("x"), y=F.col("y"))
-
-
-def box_rows(df: DataFrame, value: str, by: str | None = None, k: int | None = None) -> DataFrame:
-    b = charts.box_stats(df, value, by, k)
-    stats = ["count", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"]
-    long = b.select(
-        "group",
-        F.inline(F.array(*[F.struct(F.lit(s).alias("stat"), F.col(s).cast("double").alias("v")) for s in stats])),
-    )
-    return _shape(long, series=F.col("group"), label=F.col("stat"), y=F.col("v"))
-
-
-def heatmap_cells(df: DataFrame, columns: list[str]) -> DataFrame:
-    nums = [c for c in columns if _is_num(df, c)]
-    if len(nums) < 2:
-        return _empty(df)
-    m = correlation.correlation_matrix(df, nums)
-    return _shape(m, series=F.col("col_a"), label=F.col("col_b"), y=F.col("r"), count=F.col("pairs"))
-
-
-def line_over(df: DataFrame, x: str, ys: list[str], color: str | None = None) -> DataFrame:
-    """Lines of ``ys`` over ``x``; text x is parsed as a date, times are
-    given as epoch seconds in ``x`` and as text in ``label``."""
-    xt = df.schema[x].dataType
-    if is_datetime_type(xt):
-        xv = col_ref(x).cast("timestamp_ntz")
-    elif is_numeric(xt):
-        xv = col_ref(x)
-    else:
-        xv = parse_date_loose(col_ref(x).cast("string"))
-    base = df.select(
-        xv.alias("_x"),
-        *[charts._num(df, y).alias(f"_y{i}") for i, y in enumerate(ys)],
-        (charts._text(df, color) if color else F.lit(None).cast("string")).alias("_c"),
-    )
-    long = base.select(
-        "_x",
-        "_c",
-        F.inline(F.array(*[F.struct(F.lit(y).alias("_name"), F.col(f"_y{i}").alias("_v")) for i, y in enumerate(ys)])),
-    )
-    if is_numeric(xt):
-        xnum = F.col("_x").cast("double")
-    else:
-        xnum = (epoch_micros(F.col("_x"), xt if isinstance(xt, T.TimestampType) else None) / 1e6).cast("double")
-    series = F.col("_name") if not color else F.concat_ws(" / ", F.col("_name"), F.col("_c"))
-    return _shape(long, series=series, label=F.col("_x").cast("string"), x=xnum, y=F.col("_v"))
-
-
-def index_line(df: DataFrame, y: str, order_by: list[str]) -> DataFrame:
-    s = charts.index_series(df, y, order_by)
-    return _shape(s, series=F.lit(y), x=F.col("position"), y=F.col("y"))
+from tablescope.functions.columns import col_ref
+from tablescope.operators import profiling
 
 
 def custom_chart(df: DataFrame, chart_type: str, config: dict, order_by: list[str]) -> DataFrame:
