@@ -22,7 +22,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +39,7 @@ CROWD = 20_000
 BROADCAST_ROWS = 100_000  # most large sets whose sizes are broadcast
 SLICE_BYTES = 500_000  # of segments that a task gathers before it sorts
 SLICE_ROWS = 2_000  # segments sorted at once, unless one anchor has more
+CUT_ROWS = 200  # texts shortened at once
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -105,14 +105,25 @@ def _occurrence(whole, first, seed):
     return xor(xor(whole, first * 16_777_216), seed)
 
 
-def _filter(keys: DataFrame, key: str) -> np.ndarray:
-    """A blocked Bloom filter of a column of hashes."""
+def _filter_bits(key: Column) -> tuple[Column, Column]:
+    """The block of a hash in a Bloom filter, and the bits it sets there."""
     bits = F.lit(0).cast("long")
     for shift in (20, 26, 32, 38):
         place = F.shiftright(key, shift).bitwiseAND(F.lit(63)).cast("int")
         bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    filled = keys.select((F.col(key).bitwiseAND(F.lit(FILTER_BLOCKS - 1))).alias("block"), bits.alias("bits")).groupBy("block").agg(F.bit_or("bits").alias("bits"))
-    rows = filled.toArrow()
+    return key.bitwiseAND(F.lit(FILTER_BLOCKS - 1)), bits
+
+
+def _filled_blocks(keys: DataFrame, key: Column) -> DataFrame:
+    """The blocks (block, bits) of a Bloom filter of hashes: at most
+    ``FILTER_BLOCKS`` rows, however many hashes there are."""
+    block, bits = _filter_bits(key)
+    return keys.select(block.alias("block"), bits.alias("bits")).groupBy("block").agg(F.bit_or("bits").alias("bits"))
+
+
+def _filter(keys: DataFrame, key: str) -> np.ndarray:
+    """A blocked Bloom filter of a column of hashes."""
+    rows = _filled_blocks(keys, F.col(key)).toArrow()
     bloom = np.zeros(FILTER_BLOCKS, np.int64)
     bloom[rows["block"].to_numpy()] = rows["bits"].to_numpy()
     return bloom
@@ -260,6 +271,24 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     return whole_ones.unionByName(parts)
 
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take the ranges of stretches out of texts, a few texts at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), CUT_ROWS):
+            part, made = batch.slice(start, CUT_ROWS), []
+            for text, starts, ends in zip(part["text"], part["first"], part["last"]):
+                data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
+                edges = np.zeros(len(data) + 1, np.int32)
+                if starts.is_valid:
+                    np.add.at(edges, starts.values.to_numpy(), 1)
+                    np.add.at(edges, ends.values.to_numpy() + PASSAGE, -1)
+                gone = np.cumsum(edges) > 0  # the last edge is past the text and never gone
+                spans = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
+                made.append((len(data), int(gone.sum()), spans, data[~gone[:-1]].tobytes()))
+            columns = [part["id"], *map(pa.array, zip(*made))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_bytes", "n_removed", "n_spans", "kept"])
+
+
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every byte inside a stretch of 100 bytes that also starts
     earlier: in a document with a smaller id, or further up in the same one.
@@ -272,36 +301,23 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     rows = docs.select(F.col(id_col).alias("id"), F.hash(id_col, text_col).cast("long").alias("seed"), F.col(text_col).alias("text"))
     ranges = repeated_ranges(rows).groupBy("id", "seed").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
     ranges = materialize(ranges, "repeated_ranges")
-    touched = docs.sparkSession.sparkContext.broadcast(_filter(ranges.select(F.xxhash64("id", "seed").alias("document")), "document"))
-
-    @F.pandas_udf("boolean")
-    def may_lose_bytes(document: pd.Series) -> pd.Series:
-        return pd.Series(_in_filter(document.to_numpy(), touched.value))
-
-    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
-    def cut(texts: pd.Series, first: pd.Series, last: pd.Series) -> pd.DataFrame:
-        made = []
-        for text, starts, ends in zip(texts, first, last):
-            data = np.frombuffer((text or "").encode(), np.uint8)
-            if starts is None:
-                made.append((len(data), 0, 0, data.tobytes()))
-                continue
-            edges = np.zeros(len(data) + 1, np.int64)
-            np.add.at(edges, np.asarray(starts), 1)
-            np.add.at(edges, np.asarray(ends) + PASSAGE, -1)
-            gone = np.cumsum(edges[:-1]) > 0
-            spans = int(gone[0]) + int((np.diff(gone.astype(np.int8)) == 1).sum())
-            made.append((len(data), int(gone.sum()), spans, data[~gone].tobytes()))
-        return pd.DataFrame(made, columns=["n_bytes", "n_removed", "n_spans", "kept"])
-
     # Only texts that may lose something are shuffled to their ranges.
-    marked = may_lose_bytes(F.xxhash64("id", "seed"))
-    some = rows.where(marked)
+    document = F.xxhash64("id", "seed")
+    block, bits = _filter_bits(document)
+    touched = F.broadcast(_filled_blocks(ranges, document))
+    marked = rows.join(touched, block == touched["block"], "left").select(
+        rows["*"], F.coalesce(touched["bits"].bitwiseAND(bits) == bits, F.lit(False)).alias("touched")
+    )
+    some = marked.where("touched")
     same = (some["seed"] == ranges["seed"]) & some["id"].eqNullSafe(ranges["id"])
-    nothing = F.lit(None).cast("array<bigint>")
-    joined = some.join(ranges, same, "left").select(some["id"], "text", "first", "last")
-    joined = joined.unionByName(rows.where(~marked).select("id", "text", nothing.alias("first"), nothing.alias("last")))
-    return joined.select(F.col("id").alias(id_col), cut("text", "first", "last").alias("cut")).select(id_col, "cut.*")
+    cut = some.join(ranges, same, "left").select(some["id"], "text", "first", "last").mapInArrow(
+        _cut, f"id {rows.schema['id'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary"
+    )
+    raw, none = F.coalesce("text", F.lit("")).cast("binary"), F.lit(0).cast("long")
+    whole = marked.where("not touched").select(
+        "id", F.length(raw).cast("long").alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"), raw.alias("kept")
+    )
+    return cut.unionByName(whole).withColumnRenamed("id", id_col)
 
 
 def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
