@@ -250,9 +250,12 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         _occurrence(F.col("whole"), F.col("earliest.first"), F.col("earliest.seed")).alias("occurrence")
     )
     wanted = spark.sparkContext.broadcast(_filter(contested, "occurrence"))
+    holders = known.where("n is not null").select(F.col("earliest.seed").alias("seed"))
+    holding = spark.sparkContext.broadcast(_filter(holders, "seed"))
 
     def strings(text: bytes, seed: int) -> list:
-        anchor, whole, first, last = segments(np.frombuffer(text, np.uint8))
+        in_question = _in_filter(np.array([seed]), holding.value)[0]
+        anchor, whole, first, last = segments(np.frombuffer(text if in_question else b"", np.uint8))
         hit = _in_filter(_occurrence(whole, first, seed), wanted.value)
         return [anchor[hit], first[hit], [text[a : b + PASSAGE] for a, b in zip(first[hit].tolist(), last[hit].tolist())]]
 
@@ -298,7 +301,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     and are judged on the given texts.  NULL counts as an empty text; NULL ids
     come last.  Exact repeats of a row, id included, are one document.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.hash(id_col, text_col).cast("long").alias("seed"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("seed"), F.col(text_col).alias("text"))
     ranges = repeated_ranges(rows).groupBy("id", "seed").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
     ranges = materialize(ranges, "repeated_ranges")
     # Only texts that may lose something are shuffled to their ranges.
