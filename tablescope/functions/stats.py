@@ -29,6 +29,19 @@ def safe_corr(y: Column, x: Column) -> Column:
     return F.when((sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
+def counted_corr(y: Column, x: Column, count: Column) -> Column:
+    """Pearson r over distinct pairs that each stand for ``count`` rows; NULL
+    if there is no pair or a side is constant."""
+    n = F.sum(count)
+
+    def moment(a: Column, b: Column) -> Column:
+        return F.sum(count * a * b) - F.try_divide(F.sum(count * a) * F.sum(count * b), n)
+
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    r = F.try_divide(moment(x, y), F.sqrt(moment(x, x)) * F.sqrt(moment(y, y)))
+    return F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+
+
 def corrected_skew(m: Column, skew_pop: Column, std_pop: Column) -> Column:
     """Bias-corrected sample skewness from the population form.
 

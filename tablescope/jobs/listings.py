@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablescope.operators import charts, cleaning, correlation, filters, profiling, rows
-from tablescope.sources.tables import read_table, write_result
+from tablescope.sources.tables import read_saved_csv, read_table, run_folder, write_csv, write_result
 
 # Row order used wherever "first rows" matter: listing key, then load time.
 LISTING_ORDER = ["listing_id", "loaded_at"]
@@ -348,6 +348,14 @@ def clean_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_result(cleaned, "listings_cleaned")
 
 
+def cleaned_csv_reload_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cleaned table saved as CSV and read back from the saved files."""
+    cleaned = cleaning.clean(listings(spark, base_dir), LISTING_ORDER)
+    path = run_folder(spark, "listings_cleaned_csv")
+    write_csv(cleaned, path)
+    return read_saved_csv(spark, path, cleaned.schema)
+
+
 # ------------------------------------------------------------------ profiling
 
 

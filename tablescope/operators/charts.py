@@ -334,23 +334,18 @@ def pair_points(df: DataFrame, columns: list[str], color: str | None = None) ->
     return base.select(F.inline(F.array(*pairs))).where(F.col("x").isNotNull() & F.col("y").isNotNull())
 
 
-def line_series(df: DataFrame, x: str, ys: list[str], color: str | None = None, sort: bool = True) -> DataFrame:
+def line_series(df: DataFrame, x: str, ys: list[str], color: str | None = None) -> DataFrame:
     """One row per input row and y column: x, series name, y (gaps as NULL)."""
-    xf = _field(df, x)
-    xv = col_ref(x) if not isinstance(xf.dataType, T.StringType) else col_ref(x)
     structs = [
         F.struct(
-            xv.alias("x"),
+            col_ref(x).alias("x"),
             F.lit(name).alias("series"),
             _num(df, name).alias("y"),
             *([_text(df, color).alias("color")] if color is not None else []),
         )
         for name in ys
     ]
-    out = df.select(F.inline(F.array(*structs)))
-    if sort:
-        out = out.orderBy(F.col("x").asc_nulls_last())
-    return out
+    return df.select(F.inline(F.array(*structs)))
 
 
 def index_series(df: DataFrame, y: str, order_by: list[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions.columns import numeric_value
-from tablescope.functions.stats import correlation_test, safe_corr
+from tablescope.functions.stats import correlation_test, counted_corr, safe_corr
 from tablescope.operators.concurrent import run_together
 from tablescope.operators.profiling import column_stats, with_roles
 from tablescope.operators.quantiles import running_counts
@@ -179,9 +179,11 @@ def spearman_test(df: DataFrame, x: str, y: str) -> DataFrame:
             F.col("v").alias("y"), F.col("rank").alias("ry")
         ),
     )
-    ranked = pairs.join(rx, "x").join(ry, "y")
-    row = ranked.agg(
-        F.count(F.lit(1)).cast("bigint").alias("m"), safe_corr(F.col("ry"), F.col("rx")).alias("rho")
+    # Equal pairs are joined once, so a frequent value does not carry all its rows.
+    distinct = pairs.groupBy("x", "y").agg(F.count(F.lit(1)).alias("c"))
+    row = distinct.join(rx, "x").join(ry, "y").agg(
+        F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("m"),
+        counted_corr(F.col("ry"), F.col("rx"), F.col("c")).alias("rho"),
     )
     return row.select(*correlation_test(F.col("m"), F.col("rho"), "rho"))
 

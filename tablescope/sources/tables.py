@@ -14,6 +14,10 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructType
+
+from tablescope.functions.columns import col_ref
+from tablescope.functions.parsing import null_na_tokens
 
 OUTPUT_DIR_CONF = "spark.tablescope.output.dir"
 
@@ -55,9 +59,33 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+#: Everything is quoted and nothing trimmed, so that texts come back as they were.
+SAVED_CSV = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "nullValue": "",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+ROWS_PER_CSV_FILE = 1_000_000  # a file with line breaks in its texts is read by one task
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Save a table as CSV files with a header line and no index column."""
-    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    options = SAVED_CSV | {"quoteAll": True, "maxRecordsPerFile": ROWS_PER_CSV_FILE}
+    df.write.mode("errorifexists").options(**options).csv(path)
+
+
+def read_saved_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table that :func:`write_csv` saved.  Texts that stand for a missing
+    value, such as the empty text or ``NA``, come back as NULL."""
+    saved = spark.read.schema(schema).options(**SAVED_CSV, multiLine=True, mode="FAILFAST").csv(path)
+    texts = {f.name for f in schema.fields if isinstance(f.dataType, StringType)}
+    return saved.select(*[null_na_tokens(col_ref(c)).alias(c) if c in texts else col_ref(c) for c in saved.columns])
 
 
 def export_filtered(df: DataFrame, spec: dict, path: str) -> int:
@@ -66,7 +94,7 @@ def export_filtered(df: DataFrame, spec: dict, path: str) -> int:
     from tablescope.operators.filters import spec_predicate
 
     write_csv(df.where(spec_predicate(df, spec)), path)
-    return df.sparkSession.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).count()
+    return read_saved_csv(df.sparkSession, path, df.schema).count()
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
