@@ -900,6 +900,18 @@ def recommend_charts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return recommend_charts(listings(spark, base_dir))
 
 
+def recommended_chart_data_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The data of every recommended chart.  The scatter charts' correlations
+    and trend lines are written beside it as ``recommended_scatter_trends``."""
+    from tablescope.plans.profile import gather_facts
+    from tablescope.plans.recommended import recommended_chart_data, scatter_trends
+
+    table = listings(spark, base_dir)
+    facts = gather_facts(table)
+    write_result(scatter_trends(table, facts), "recommended_scatter_trends")
+    return recommended_chart_data(table, facts)
+
+
 def target_analysis_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price distribution per listing status, status taken as the target."""
     from tablescope.plans.profile import target_analysis
