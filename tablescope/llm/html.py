@@ -22,20 +22,28 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var".split())
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 PARAGRAPHS = HEADINGS | set("p pre li td th dd dt blockquote figcaption".split())
+#: What a head may hold; anything else begins the body, also without </head>.
+HEAD_PARTS = set("head title base link meta script style noscript template".split())
 #: Elements that never hold main text.
-LEFT_OUT = set("head script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog menu".split())
-#: Words in a class, id or role that mark the same.
+LEFT_OUT = set("head title script style noscript template nav footer aside button select textarea iframe object svg canvas dialog menu".split())
+#: Words in a class, id or role that mark the same, unless the element proves
+#: to be a wrapper around the main text.  Forms and page headers count alike.
 SIDE_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent "
     "notice alert popup modal overlay newsletter subscribe signup share sharing social comment comments reply replies "
     "respond disqus sidebar aside menu nav navbar navigation breadcrumb breadcrumbs footer related recommended widget "
     "toolbar pagination pager login search hidden complementary contentinfo".split()
 )
+#: Side parts that are often longer than the text they stand beside.
+LONG_SIDES = set("comment comments reply replies respond disqus cookie cookies consent".split())
 #: Page headers are left out, headers inside an article are part of it.
 ARTICLE = {"article", "main"}
 ENDS_PARAGRAPH = {"li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}}
 SIBLING_SHARE = 0.2  # of the best element's points that a sibling needs
 MANY_LINKS = 0.5
+LONG_BLOCK = 80  # characters from which text outside a paragraph counts like one
+TEASER_SHARE = 0.25  # of the text elsewhere that an article in a side part needs
+MOST, NEARLY_ALL = 0.5, 0.9
 
 
 class _Page(HTMLParser):
@@ -43,8 +51,9 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        # Of each block-level element: its parent, tag, and whether it is left out or inside an article.
+        # Of each block-level element: its parent, tag, whether it is left out or inside an article, and its side words.
         self.parent, self.tag, self.out, self.inside = [0], ["html"], [False], [False]
+        self.side: list[set[str]] = [set()]
         self.open = [0]
         self.count: dict[str, int] = {}
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
@@ -63,6 +72,8 @@ class _Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "a":
             self.in_link = True
+        if tag not in HEAD_PARTS:
+            self.end_head(tag == "body")
         if tag in ("br", "hr", "img"):
             self.parts.append(" ")
         if tag in VOID or tag in INLINE and not self._marked(attrs):
@@ -73,13 +84,20 @@ class _Page(HTMLParser):
             self.close_element()
         above = self.open[-1]
         inside = self.inside[above] or tag in ARTICLE
-        out = self.out[above] or tag in LEFT_OUT or self._marked(attrs) and tag not in ("body", *ARTICLE)
-        out = out or not inside and (tag == "header" or "header" in self._words(attrs))
-        for column, value in ((self.parent, above), (self.tag, tag), (self.out, out), (self.inside, inside)):
+        words = self._words(attrs)
+        hidden = any(name == "hidden" for name, _ in attrs) and tag not in ("body", *ARTICLE)
+        out = self.out[above] or tag in LEFT_OUT or hidden
+        side = words & SIDE_WORDS | {tag} & {"form"} | (set() if inside else (words | {tag}) & {"header"})
+        for column, value in ((self.parent, above), (self.tag, tag), (self.out, out), (self.inside, inside), (self.side, side)):
             column.append(value)
         self.open.append(len(self.tag) - 1)
         self.count[tag] = self.count.get(tag, 0) + 1
 
+    def end_head(self, anywhere: bool) -> None:
+        """Close an open head; unless ``anywhere``, only if nothing in it is open."""
+        if self.count.get("head") and (anywhere or self.tag[self.open[-1]] == "head"):
+            self.handle_endtag("head")
+
     @staticmethod
     def _words(attrs: list) -> set[str]:
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
@@ -98,11 +116,45 @@ class _Page(HTMLParser):
             self.close_element()
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self.end_head(False)
         self.parts.append(data)
         if self.in_link:
             self.links += len(data)
 
 
+def _leave_out_sides(page: _Page) -> None:
+    """Leave out the elements with side words, but not those that only wrap
+    the main text: a main element, the longest article, or on pages without
+    either most of the text."""
+    size = len(page.tag)
+    prose = [0] * size
+    for element, text, links in page.blocks:
+        if not page.out[element] and (page.tag[element] in PARAGRAPHS or len(text) >= LONG_BLOCK):
+            prose[element] += len(text) - links
+    beside = [False] * size
+    for i in range(1, size):
+        beside[i] = beside[page.parent[i]] or not LONG_SIDES.isdisjoint(page.side[i])
+    for i in range(size - 1, 0, -1):  # children come after their parents
+        prose[page.parent[i]] += prose[i]
+    mains = [i for i in range(size) if page.tag[i] == "main" and prose[i]]
+    articles = [i for i in range(size) if page.tag[i] == "article" and prose[i] and not page.side[i]]
+    longest = max(articles, key=lambda i: (not beside[i], prose[i]), default=None)
+    around_main, around_article = set(), set()
+    for held, around in ((mains, around_main), ([] if longest is None else [longest], around_article)):
+        for i in held:
+            while i:
+                i = page.parent[i]
+                around.add(i)
+    for i in range(1, size):
+        wraps = page.tag[i] in ("html", "body", *ARTICLE) or i in around_main
+        if i in around_article:  # a short article in a side part is a teaser
+            wraps = wraps or TEASER_SHARE * (prose[0] - prose[i]) <= prose[longest]
+        elif not mains and longest is None:
+            wraps = wraps or prose[i] > prose[0] * (MOST if LONG_SIDES.isdisjoint(page.side[i]) else NEARLY_ALL)
+        page.out[i] = page.out[i] or page.out[page.parent[i]] or bool(page.side[i]) and not wraps
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page: its blocks with single spaces, joined by an
     empty line; '' for a page without any."""
@@ -110,6 +162,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_block()
+    _leave_out_sides(page)
     size = len(page.tag)
     points, chars, linked = [0.0] * size, [0] * size, [0] * size
     blocks = [b for b in page.blocks if not page.out[b[0]]]

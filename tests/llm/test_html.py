@@ -22,6 +22,20 @@ def test_siblings_of_the_best_container_are_kept():
     assert main_text("<div>" + parts[0] + links + parts[1] + "</div>") == "\n\n".join([PARAGRAPH] * 3)
 
 
+def test_wrappers_around_the_text_are_kept():
+    article = f"<article><h1>News</h1><p>{PARAGRAPH}</p></article>"
+    text = f"News\n\n{PARAGRAPH}"
+    side = f"<div class=sidebar><article><p>A teaser, short.</p></article></div><div class=comments><p>{PARAGRAPH * 5}</p></div>"
+    assert main_text(f"<html><head><title>t</title><meta name=a><body>{article}") == text
+    assert main_text(f"<head><title>t</title><div>{article}</div>") == text
+    assert main_text("<head><title>t</title>\n<b>Bold</b> start") == "Bold start"
+    assert main_text(f"<div class='page has-sidebar'>{article}{side}</div>") == text
+    assert main_text(f"<body class=has-header><form id=login>{article}{side}</form>") == text
+    plain = f"<div><h1>News</h1><p>{PARAGRAPH}</p></div>"
+    assert main_text(f"<form>{plain}<div class=ad><p>Buy, now</p></div></form>") == text
+    assert main_text(f"{plain}<div class=comments><p>{PARAGRAPH * 5}</p></div>") == text
+
+
 def test_odd_pages(spark):
     odd = [None, "", "<p>", "plain  text", "<div>" * 3000 + "deep", "<p>cut &am", "</div></p>x", "<table><tr><td>1<td>2</table>"]
     rows = spark.createDataFrame([(h,) for h in odd], "html string").select(main_text_of(F.col("html")).alias("t")).collect()
