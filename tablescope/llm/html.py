@@ -2,8 +2,9 @@
 
 Every paragraph gives points for its length and its commas to the elements
 around it, fewer with each level.  An element's points are reduced by the
-share of its text that is in links.  The element with most points and those
-siblings that look like part of the same text are kept; navigation, adverts,
+share of its text that is in links.  If the element with most points lies in
+an article or main element, that is kept as a whole, else the element and those
+siblings that look like part of the same text.  Navigation, adverts,
 forms, comments and the like never take part.
 """
 
@@ -183,6 +184,20 @@ def main_text(html: str | None) -> str:
     score = [p * (1 - d) for p, d in zip(points, density)]
     best = max(range(size), key=score.__getitem__)
     kept = [False] * size
+    around, i = [], best
+    while i:
+        if page.tag[i] in ARTICLE:
+            around.append(i)
+        i = page.parent[i]
+    if around:
+        # The article as a whole; of a main element around it all but lists of links.
+        article = next((i for i in reversed(around) if page.tag[i] == "article"), around[-1])
+        whole = [False] * size
+        for i in range(around[-1], size):
+            whole[i] = i == article or whole[page.parent[i]]
+            text = page.tag[i] in PARAGRAPHS or density[i] < MANY_LINKS
+            kept[i] = i == around[-1] or whole[i] or kept[page.parent[i]] and text
+        return "\n\n".join(text for element, text, _ in blocks if kept[element])
     for i in range(size):
         beside = i and best and page.parent[i] == page.parent[best] and chars[i] and density[i] < MANY_LINKS
         alike = score[i] >= SIBLING_SHARE * score[best] or page.tag[i] in PARAGRAPHS

@@ -36,6 +36,15 @@ def test_wrappers_around_the_text_are_kept():
     assert main_text(f"{plain}<div class=comments><p>{PARAGRAPH * 5}</p></div>") == text
 
 
+def test_short_parts_of_an_article_are_kept():
+    long = "<div>" + f"<p>{PARAGRAPH}</p>" * 10 + "</div>"
+    links = "<ul><li><a href=/>Source</a></ul>"
+    text = "\n\n".join(["Title", *[PARAGRAPH] * 10, "The end."])
+    assert main_text(f"<article><header><h1>Title</h1></header>{long}<section>The end.</section></article>") == text
+    page = f"<main><header><h1>Title</h1></header><article>{long}<section>The end.</section>{links}</article>{links}</main>"
+    assert main_text(page) == text + "\n\nSource"
+
+
 def test_odd_pages(spark):
     odd = [None, "", "<p>", "plain  text", "<div>" * 3000 + "deep", "<p>cut &am", "</div></p>x", "<table><tr><td>1<td>2</table>"]
     rows = spark.createDataFrame([(h,) for h in odd], "html string").select(main_text_of(F.col("html")).alias("t")).collect()
