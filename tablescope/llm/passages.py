@@ -11,6 +11,9 @@ corpus would move many times its size, so the work narrows down in steps:
 3. Where different segments share an anchor, their suffixes are sorted by the
    hash of the first 100 bytes.  Equal neighbours are compared byte by byte,
    and all but the earliest are repeated.
+4. Anchors with very many segments, as of a passage pasted into a large part
+   of the documents, are too much for one task.  Their suffixes are hashed
+   where the text is read, and Spark finds the earliest place of each hash.
 
 Hashes of any stretch come from polynomial prefix hashes in constant time.
 Between the steps, Bloom filters of fixed size tell the tasks which anchors
@@ -32,11 +35,9 @@ PASSAGE = 100  # bytes
 ANCHOR = 32  # bytes
 PRIME = np.uint64((1 << 31) - 1)
 BASES = (1_234_567_891, 987_654_321)
+MORE_BASES = (1_618_033_988, 1_414_213_562)  # where no bytes are at hand to confirm equal hashes
 FILTER_BLOCKS = 1 << 20  # of 64 bits: 8 MB in every task
-#: Different segments with one anchor that are sorted in one go.  Larger sets
-#: are dealt out by the hash of the suffixes.
-CROWD = 20_000
-BROADCAST_ROWS = 100_000  # most large sets whose sizes are broadcast
+CROWD = 20_000  # most segments with one anchor that one task sorts
 SLICE_BYTES = 500_000  # of segments that a task gathers before it sorts
 SLICE_ROWS = 2_000  # segments sorted at once, unless one anchor has more
 CUT_ROWS = 200  # texts shortened at once
@@ -62,13 +63,13 @@ def _powers_of(base: int, n: int) -> np.ndarray:
 class PrefixHashes:
     """Hashes of all stretches of a byte string, 31 bits for each base."""
 
-    def __init__(self, data: np.ndarray):
+    def __init__(self, data: np.ndarray, bases: tuple[int, int] = BASES):
         numbers = data.astype(np.uint64) + np.uint64(1)
         self.sums = [
             np.concatenate([np.zeros(1, np.uint64), np.cumsum(_fold(numbers * _powers_of(b, len(data))[: len(data)]))])
-            for b in BASES
+            for b in bases
         ]
-        self.inverse = [_powers_of(pow(b, -1, int(PRIME)), len(data) + 1) for b in BASES]
+        self.inverse = [_powers_of(pow(b, -1, int(PRIME)), len(data) + 1) for b in bases]
 
     def short(self, start: np.ndarray | slice, end: np.ndarray | slice, which: int = 0) -> np.ndarray:
         sums = self.sums[which]
@@ -136,15 +137,22 @@ def _in_filter(keys: np.ndarray, bloom: np.ndarray) -> np.ndarray:
     return hit
 
 
-def _per_text(docs: DataFrame, schema: str, rows: Callable[[bytes, int], list]) -> DataFrame:
-    """Rows made from each text and its seed.  ``schema`` begins with the
-    columns id and seed if they are wanted."""
+def _among(keys: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which keys stand in a sorted array."""
+    if not len(ordered):
+        return np.zeros(len(keys), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, keys), len(ordered) - 1)] == keys
+
+
+def _per_text(docs: DataFrame, schema: str, rows: Callable[[bytes, int], list], at_once: int = 500) -> DataFrame:
+    """Rows made from each text and its seed, ``at_once`` texts at a time.
+    ``schema`` begins with the columns id and seed if they are wanted."""
     with_id = schema.startswith("id ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
+            for start in range(0, len(batch), at_once):
+                part = batch.slice(start, at_once)
                 made = [rows((t or "").encode(), s) for t, s in zip(part["text"].to_pylist(), part["seed"].to_pylist())]
                 columns = [pa.array(sum(c, []) if isinstance(c[0], list) else np.concatenate(c)) for c in zip(*made)]
                 if with_id:
@@ -158,26 +166,25 @@ def _per_text(docs: DataFrame, schema: str, rows: Callable[[bytes, int], list])
 
 def _later_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ranges of stretches that repeat an earlier one, from segments that come
-    sorted by anchor, share of the suffixes, and place."""
+    sorted by anchor and place."""
     held: list[pa.Table] = []
     for batch in batches:
         held.append(pa.Table.from_batches([batch]))
         if sum(t.nbytes for t in held) < SLICE_BYTES:
             continue
         table = pa.concat_tables(held).combine_chunks()
-        group = np.stack([table["anchor"].to_numpy(), table["share"].to_numpy()])
-        open_from = len(table) - int(np.argmax((group[:, ::-1] != group[:, -1:]).any(axis=0)) or len(table))
+        anchor = table["anchor"].to_numpy()
+        open_from = len(table) - int(np.argmax(anchor[::-1] != anchor[-1]) or len(table))
         # The last anchor may go on in the next batch.
-        yield from _whole_groups(table.slice(0, open_from), group[:, :open_from])
+        yield from _whole_groups(table.slice(0, open_from))
         held = [table.slice(open_from)]
     if held:
-        table = pa.concat_tables(held).combine_chunks()
-        yield from _whole_groups(table, np.stack([table["anchor"].to_numpy(), table["share"].to_numpy()]))
+        yield from _whole_groups(pa.concat_tables(held).combine_chunks())
 
 
-def _whole_groups(table: pa.Table, group: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Sort a few thousand segments at a time, never parting a group."""
-    ends = np.append(np.flatnonzero((np.diff(group, axis=1) != 0).any(axis=0)) + 1, len(table))
+def _whole_groups(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Sort a few thousand segments at a time, never parting those of an anchor."""
+    ends = np.append(np.flatnonzero(np.diff(table["anchor"].to_numpy())) + 1, len(table))
     start = 0
     for end, following in zip(ends, np.append(ends[1:], len(table) + SLICE_ROWS)):
         if following - start > SLICE_ROWS:
@@ -193,7 +200,7 @@ def _sorted_suffixes(table: pa.Table) -> Iterator[pa.RecordBatch]:
     place = list(zip(table["seed"].to_pylist(), table["first"].to_pylist(), texts))
     new = [i == 0 or place[i] != place[i - 1] for i in range(len(place))]
     table, texts = table.filter(pa.array(new)), [t for t, keep in zip(texts, new) if keep]
-    first, shares, share = (table[c].to_numpy() for c in ("first", "shares", "share"))
+    first = table["first"].to_numpy()
     sizes = np.array([len(t) for t in texts])
     data = np.frombuffer(b"".join(texts), np.uint8)
     counts = sizes - PASSAGE + 1
@@ -201,8 +208,6 @@ def _sorted_suffixes(table: pa.Table) -> Iterator[pa.RecordBatch]:
     inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     start = np.repeat(np.cumsum(sizes) - sizes, counts) + inside
     key = PrefixHashes(data).of(start, start + PASSAGE)
-    mine = key % shares[owner] == share[owner]
-    owner, inside, start, key = owner[mine], inside[mine], start[mine], key[mine]
     order = np.argsort(key, kind="stable")  # a merge sort: equal suffixes stay in the order of their places
     above, below = order[:-1], order[1:]
     equal = np.flatnonzero(key[above] == key[below])
@@ -222,6 +227,28 @@ def _sorted_suffixes(table: pa.Table) -> Iterator[pa.RecordBatch]:
     yield from pa.table(columns, ["id", "seed", "first", "last"]).to_batches()
 
 
+def _without_earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ranges of stretches that are left of each document's segments without
+    the stretches that are the earliest of their kind."""
+    for batch in batches:
+        owner, begin, end = [], [], []
+        for i, lists in enumerate(zip(batch["first"], batch["last"], batch["earliest"])):
+            first, last, earliest = (x.values.to_numpy(zero_copy_only=False) for x in lists)
+            edges = np.zeros(last.max() + 2, np.int32)
+            np.add.at(edges, first[~earliest], 1)
+            np.add.at(edges, last[~earliest] + 1, -1)
+            later = np.cumsum(edges) > 0
+            later[first[earliest]] = False
+            change = np.flatnonzero(np.diff(later, prepend=False))
+            begin.append(change[::2])
+            end.append(change[1::2] - 1)
+            owner.append(np.full(len(begin[-1]), i))
+        if owner:
+            rows = pa.array(np.concatenate(owner))
+            columns = [batch["id"].take(rows), batch["seed"].take(rows), pa.array(np.concatenate(begin)), pa.array(np.concatenate(end))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "seed", "first", "last"])
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Starts of the stretches that occurred before, as ranges (id, seed,
     first, last), for documents (id, seed, text)."""
@@ -236,7 +263,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 
     head = f"id {id_type}, seed long, anchor long, "
     found = materialize(_per_text(docs, head + "whole long, first long, last long", shared), "segments")
-    place = F.struct(F.isnull("id").alias("no_id"), "id", "seed", "first")
+    place = F.struct(F.isnull("id").alias("no_id"), "id", "seed", "first", "last")
     crowds = found.groupBy("anchor").agg(F.min("whole").alias("a"), F.max("whole").alias("b"), F.count("*").alias("n"))
     earliest = found.groupBy("anchor", "whole").agg(F.min(place).alias("earliest"), F.count("*").alias("copies"))
     known = materialize(
@@ -253,25 +280,50 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     holders = known.where("n is not null").select(F.col("earliest.seed").alias("seed"))
     holding = spark.sparkContext.broadcast(_filter(holders, "seed"))
 
+    crowds = known.where(F.col("n") > CROWD)
+    crowded = np.sort(crowds.select("anchor").distinct().toArrow()["anchor"].to_numpy())
+    apart = spark.sparkContext.broadcast(crowded)
+
+    def in_question(text: bytes, seed: int, in_crowd: bool) -> tuple[np.ndarray, ...]:
+        holds = _in_filter(np.array([seed]), holding.value)[0]
+        anchor, whole, first, last = segments(np.frombuffer(text if holds else b"", np.uint8))
+        hit = _in_filter(_occurrence(whole, first, seed), wanted.value) & (_among(anchor, apart.value) == in_crowd)
+        return anchor[hit], first[hit], last[hit]
+
     def strings(text: bytes, seed: int) -> list:
-        in_question = _in_filter(np.array([seed]), holding.value)[0]
-        anchor, whole, first, last = segments(np.frombuffer(text if in_question else b"", np.uint8))
-        hit = _in_filter(_occurrence(whole, first, seed), wanted.value)
-        return [anchor[hit], first[hit], [text[a : b + PASSAGE] for a, b in zip(first[hit].tolist(), last[hit].tolist())]]
-
-    large = known.where(F.col("n") > CROWD).select("anchor", F.ceil(F.col("n") / CROWD).alias("shares")).distinct()
-    if large.count() <= BROADCAST_ROWS:
-        large = F.broadcast(large)
+        anchor, first, last = in_question(text, seed, False)
+        return [anchor, first, [text[a : b + PASSAGE] for a, b in zip(first.tolist(), last.tolist())]]
+
+    def suffixes(text: bytes, seed: int) -> list:
+        _, first, last = in_question(text, seed, True)
+        if not len(first):
+            return [np.zeros(0, np.int64)] * 3
+        sizes, data = last - first + 1, np.frombuffer(text, np.uint8)
+        start = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return [start, *(PrefixHashes(data, b).of(start, start + PASSAGE) for b in (BASES, MORE_BASES))]
+
     to_sort = (
         _per_text(docs, head + "first long, string binary", strings)
-        .join(large, "anchor", "left")
-        .withColumn("shares", F.coalesce("shares", F.lit(1)))
-        .withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
-        .repartition("anchor", "share")
-        .sortWithinPartitions("anchor", "share", F.isnull("id"), "id", "seed", "first")
+        .repartition("anchor")
+        .sortWithinPartitions("anchor", F.isnull("id"), "id", "seed", "first")
+    )
+    ranges = f"id {id_type}, seed long, first long, last long"
+    found_ranges = whole_ones.unionByName(to_sort.mapInArrow(_later_suffixes, ranges))
+    if not len(crowded):
+        return found_ranges
+    start = F.struct(F.isnull("id").alias("no_id"), "id", "seed", "start")
+    hashed = _per_text(docs, f"id {id_type}, seed long, start long, hash long, more long", suffixes, at_once=50)
+    earliest_ones = hashed.groupBy("hash", "more").agg(F.min(start).alias("e")).select(
+        "e.id", "e.seed", F.col("e.start").alias("first"), F.col("e.start").alias("last"), F.lit(True).alias("earliest")
+    )
+    # Joined by document, not by hash: a stretch that all documents share is no large group here.
+    by_document = (
+        crowds.select("earliest.id", "earliest.seed", "earliest.first", "earliest.last", F.lit(False).alias("earliest"))
+        .unionByName(earliest_ones)
+        .groupBy("id", "seed")
+        .agg(*[F.collect_list(c).alias(c) for c in ("first", "last", "earliest")])
     )
-    parts = to_sort.mapInArrow(_later_suffixes, f"id {id_type}, seed long, first long, last long")
-    return whole_ones.unionByName(parts)
+    return found_ranges.unionByName(by_document.mapInArrow(_without_earliest, ranges))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -34,6 +34,26 @@ def test_removed_bytes_match_a_search_of_every_stretch(spark, monkeypatch, crowd
     assert [(r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in rows] == expected(texts)
 
 
+def test_no_task_holds_all_segments_of_a_crowded_anchor(spark, monkeypatch):
+    search = passages._later_suffixes
+
+    def checked(batches):
+        def small(batch):
+            anchors = batch["anchor"].to_pylist()
+            assert max(map(anchors.count, anchors), default=0) <= 20
+            return batch
+
+        return search(map(small, batches))
+
+    monkeypatch.setattr(passages, "CROWD", 20)
+    monkeypatch.setattr(passages, "_later_suffixes", checked)
+    rng = random.Random(8)
+    shared = "".join(rng.choices("abcdefgh", k=130))
+    texts = ["".join(rng.choices("ijklmnop", k=90)) + shared + "".join(rng.choices("qrstuvwx", k=90)) for _ in range(300)]
+    rows = passages.drop_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [(r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in rows] == expected(texts)
+
+
 def test_repeated_rows_are_one_document(spark):
     text = sentence(random.Random(1), 60)
     rows = spark.createDataFrame([(1, text), (1, text), (2, text), (None, text)], "doc_id long, text string")
