@@ -18,8 +18,11 @@ from tablescope.sources.tables import read_table, write_result
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told (no text or no letters)."""
+    """Drop documents in which no language can be told (no text or no letters).
+    If no document names its language, all that have letters stay."""
     model = language.train(docs)
+    if not model.labels:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.language_of(model, F.col("text"))["lang"]
     return docs.where(found != language.UNDETERMINED)
 

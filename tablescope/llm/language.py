@@ -133,7 +133,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", p
 
     The sample is drawn by the hash of the text, so it does not depend on
     row order or partitioning.  Rows without text or language are ignored;
-    ValueError if none is left.  One row per language and the sampled
+    if none is left, the model knows no language.  One row per language and the sampled
     snippets are all that reaches the driver.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(
@@ -141,7 +141,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", p
     )
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no labelled text to learn from")
+        return ByteConvNet([])
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, 1.5 * per_language / n))])
     draw = F.xxhash64("text")
     place = F.pmod(F.xxhash64(draw), F.greatest(F.length("text") - SNIPPET_CHARS, F.lit(0)) + 1)
@@ -161,8 +161,8 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", p
 
 def language_of(model: ByteConvNet, text: Column) -> Column:
     """A struct column ``(lang, score)`` for a text column: the most probable
-    language and its probability, or ``und`` with score 0 for a NULL text or
-    one without letters."""
+    language and its probability, or ``und`` with score 0 for a NULL text, one
+    without letters, or any text if the model knows no language."""
 
     @F.pandas_udf("lang string, score double")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -176,6 +176,8 @@ def language_of(model: ByteConvNet, text: Column) -> Column:
             yield pd.DataFrame({"lang": labels[total.argmax(axis=1)], "score": total.max(axis=1).clip(0, 1)})
 
     nothing = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+    if not model.labels:
+        return nothing
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), judge(F.lower(text))).otherwise(nothing)
 
 

@@ -1,6 +1,6 @@
 import random
 
-import pytest
+import corpus_pipeline
 from pyspark.sql import functions as F
 from rows import ODD, documents, sentence
 
@@ -27,8 +27,13 @@ def test_languages_of_unseen_texts(spark):
 
 
 def test_no_labelled_text(spark):
-    with pytest.raises(ValueError):
-        language.train(labelled(spark, 1).where("false"))
+    docs = documents(spark, ["some words", None]).withColumn("lang", F.lit(None).cast("string"))
+    for labels in (docs, docs.where("false")):
+        model = language.train(labels)
+        found = docs.select(language.language_of(model, F.col("text")).alias("f")).select("f.*").collect()
+        assert [tuple(r) for r in found] == [("und", 0.0)] * 2
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert [r["text"] for r in kept.collect()] == ["some words"]
 
 
 def test_held_out_third_matches_crc32(spark):
