@@ -2,7 +2,8 @@
 
 Every window of three consecutive lines is hashed.  The smallest place of
 each hash is its first occurrence; the lines under all later occurrences are
-removed, overlapping windows being merged.
+removed, overlapping windows being merged.  A text with fewer lines is one
+window of its own, which repeats other such texts.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def _windows(text: Column, window_lines: int) -> Column:
             F.xxhash64(*texts).alias("h1"),
             F.xxhash64(F.lit(1), *reversed(texts)).alias("h2"),
             part[0]["i"].alias("first_line"),
-            part[-1]["i"].alias("last_line"),
+            F.coalesce(*[x["i"] for x in reversed(part)]).alias("last_line"),
         )
 
     # The lines are bound once by a one-element transform, not computed per window.
@@ -41,7 +42,9 @@ def _windows(text: Column, window_lines: int) -> Column:
             lambda found: F.when(
                 F.size(found) >= window_lines,
                 F.transform(F.sequence(F.lit(0), F.size(found) - window_lines), lambda i: window(i, found)),
-            ).otherwise(F.array().cast("array<struct<h1: bigint, h2: bigint, first_line: int, last_line: int>>")),
+            )
+            .when(F.size(found) > 0, F.array(window(F.lit(0), found)))
+            .otherwise(F.array().cast("array<struct<h1: bigint, h2: bigint, first_line: int, last_line: int>>")),
         )
     )
 
@@ -49,7 +52,8 @@ def _windows(text: Column, window_lines: int) -> Column:
 def drop_repeated_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window_lines: int = WINDOW_LINES
 ) -> DataFrame:
-    """Remove from each text the lines of repeated windows of ``window_lines`` lines.
+    """Remove from each text the lines of repeated windows of ``window_lines`` lines,
+    and all lines of a shorter text that repeats another one.
 
     Returns the columns of ``docs`` with the shortened text, and
     ``lines_removed``.  The first occurrence is the one in the document with
