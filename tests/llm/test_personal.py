@@ -50,11 +50,23 @@ def test_learned_spans_are_added_and_certain_ones_stay(spark):
     number = lambda: f"({rng.randrange(200, 999)}) {rng.randrange(200, 999)}-{rng.randrange(1000, 9999)}"
     texts = [f"call +1 {number()} or see {rng.randrange(10**6, 10**7)} there" for _ in range(400)]
     selected = personal.learn(documents(spark, texts))
-    assert set(selected) == {"phone"}
+    assert set(selected) == set(personal.KINDS)
     for row in personal.find_personal_data(documents(spark, texts[:5] + TEXTS + ODD), selected).collect():
         assert {tuple(s) for s in row["certain"]} <= {tuple(s) for s in row["spans"]}
         assert [tuple(s) for s in row["certain"]] == expected(row["text"])
-    assert personal.learn(documents(spark, ODD)) == {}
+
+
+def test_national_phone_numbers_are_added(spark):
+    # Made-up numbers.
+    right = [("write or (555) 123-4567 today", "(555) 123-4567"), ("Tel. 030 1234567, ask", "030 1234567"), ("at 555-123-4567 now", "555-123-4567")]
+    wrong = ["on 2024-03-15 we", "order 12345678 came", "token = a3f12345678bc", "ISBN 978-3-16-148410-0", "about 12 345 678 people", "id 4111 1111 1111 1112 x"]
+    texts = [text for text, _ in right] + wrong
+    for docs in (documents(spark, ODD), documents(spark, ["call +1 (234) 555-1234 now"] * 50)):
+        selected = personal.learn(docs)
+        assert set(selected) == set(personal.KINDS)
+        rows = personal.find_personal_data(documents(spark, texts), selected).orderBy("doc_id").collect()
+        found = [[(r["text"][s["start"] : s["end"]], s["kind"]) for s in r["spans"]] for r in rows]
+        assert found == [[(number, 3)] for _, number in right] + [[]] * len(wrong)
 
 
 def test_trees_and_their_sql_agree(spark):
