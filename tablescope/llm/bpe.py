@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import duckdb
 import numpy as np
@@ -55,31 +55,25 @@ WITH RECURSIVE tokens(word, pos, id, done) AS (
 SELECT word, id FROM tokens WHERE done ORDER BY word, pos
 """
 
-#: For long words: contracts all pairs of the word's lowest rank in one step.
+#: One step for long words: contracts all pairs of the word's lowest rank.
 #: A merged token never forms a pair of lower rank than its own, so the pairs
-#: of equal rank would follow one another anyway.
-ENCODE_LONG_SQL = """
-WITH RECURSIVE tokens(step, word, pos, id) AS (
-    SELECT 0, word, pos, id FROM letters
-    UNION ALL
-    (
-        WITH neighbours AS (
-            SELECT step, word, pos, id, lead(id) OVER by_place AS next_id, row_number() OVER by_place AS place
-            FROM tokens WINDOW by_place AS (PARTITION BY word ORDER BY pos)
-        ), ranked AS (
-            SELECT n.*, m.id AS merged, min(m.id) OVER (PARTITION BY word) AS best
-            FROM neighbours n LEFT JOIN merges m ON n.id = m.first_id AND n.next_id = m.second_id
-        ), runs AS (  -- in a row of equal pairs such as a a a a, every other one is contracted
-            SELECT *, merged IS NOT DISTINCT FROM best
-                AND (place - coalesce(max(place) FILTER (merged IS DISTINCT FROM best) OVER by_place, 0)) % 2 = 1 AS joins
-            FROM ranked WHERE best IS NOT NULL WINDOW by_place AS (PARTITION BY word ORDER BY pos)
-        ), marked AS (
-            SELECT *, coalesce(lag(joins) OVER (PARTITION BY word ORDER BY pos), false) AS taken FROM runs
-        )
-        SELECT step + 1, word, pos, CASE WHEN joins THEN best ELSE id END FROM marked WHERE NOT taken
-    )
+#: of equal rank would follow one another anyway.  A recursive query would hold
+#: the rows of all steps, which for a very long word are too many.
+LONG_STEP_SQL = """
+WITH neighbours AS (
+    SELECT word, pos, id, lead(id) OVER by_place AS next_id, row_number() OVER by_place AS place
+    FROM given WINDOW by_place AS (PARTITION BY word ORDER BY pos)
+), ranked AS (
+    SELECT n.*, m.id AS merged, min(m.id) OVER (PARTITION BY word) AS best
+    FROM neighbours n LEFT JOIN merges m ON n.id = m.first_id AND n.next_id = m.second_id
+), runs AS (  -- in a row of equal pairs such as a a a a, every other one is contracted
+    SELECT *, best IS NOT NULL AND merged IS NOT DISTINCT FROM best
+        AND (place - coalesce(max(place) FILTER (merged IS DISTINCT FROM best) OVER by_place, 0)) % 2 = 1 AS joins
+    FROM ranked WINDOW by_place AS (PARTITION BY word ORDER BY pos)
+), marked AS (
+    SELECT *, coalesce(lag(joins) OVER (PARTITION BY word ORDER BY pos), false) AS taken FROM runs
 )
-SELECT word, id FROM tokens QUALIFY step = max(step) OVER (PARTITION BY word) ORDER BY word, pos
+SELECT word, pos, CASE WHEN joins THEN best ELSE id END AS id, best IS NULL AS done FROM marked WHERE NOT taken
 """
 
 DECODE_SQL = """
@@ -131,10 +125,27 @@ class Encoder(Database):
                 self.known[word] = self.rank[spelled].to_bytes(4, "little")
             else:
                 (short if len(spelled) < LONG_WORD else long).append((word, spelled))
-        self._merge(short, ENCODE_SQL)
-        self._merge(long, ENCODE_LONG_SQL)
-
-    def _merge(self, open_words: list[tuple[str, bytes]], sql: str) -> None:
+        self._merge(short, self._merge_short)
+        self._merge(long, self._merge_long)
+
+    def _merge_short(self, letters: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+        self._table("letters", **letters)
+        return self.db.execute(ENCODE_SQL).fetchnumpy()
+
+    def _merge_long(self, tokens: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+        finished = []
+        while len(tokens["word"]):
+            self.db.register("given", pa.table(tokens))
+            found = {name: np.asarray(column) for name, column in self.db.execute(LONG_STEP_SQL).fetchnumpy().items()}
+            self.db.unregister("given")
+            done = found.pop("done").astype(bool)
+            finished.append({name: column[done] for name, column in found.items()})
+            tokens = {name: column[~done] for name, column in found.items()}
+        whole = {name: np.concatenate([part[name] for part in finished]) for name in tokens}
+        order = np.lexsort((whole["pos"], whole["word"]))
+        return {name: column[order] for name, column in whole.items()}
+
+    def _merge(self, open_words: list[tuple[str, bytes]], merged: Callable[[dict], dict]) -> None:
         if not open_words:
             return
         sizes = np.array([len(spelled) for _, spelled in open_words])
@@ -142,8 +153,7 @@ class Encoder(Database):
         letters = np.frombuffer(b"".join(spelled for _, spelled in open_words), np.uint8)
         owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         place = np.arange(len(letters)) - np.repeat(ends - sizes, sizes)
-        self._table("letters", word=owner, pos=place.astype(np.int32), id=self.byte_ids[letters])
-        found = self.db.execute(sql).fetchnumpy()
+        found = merged({"word": owner, "pos": place.astype(np.int32), "id": self.byte_ids[letters]})
         ids = found["id"].astype("<u4").tobytes()
         stops = np.searchsorted(found["word"], np.arange(len(sizes)), side="right") * 4
         start = 0

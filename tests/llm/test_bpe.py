@@ -19,6 +19,12 @@ def tokens():
     return bpe.read_ranks(os.path.join(folder, bpe.RANK_FILE))
 
 
+def test_a_very_long_word(tokens):
+    word = "".join(random.Random(5).choices("abcdefghijklmnopqrstuvwxyz", k=30_000))
+    peer = tiktoken.Encoding("peer", pat_str=PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
+    assert np.frombuffer(bpe.Encoder(tokens).encode([word])[0], "<u4").tolist() == peer.encode_ordinary(word)
+
+
 def test_ids_equal_a_reference_encoder(spark, tokens):
     peer = tiktoken.Encoding("peer", pat_str=PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
     rng = random.Random(9)
