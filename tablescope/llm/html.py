@@ -61,6 +61,10 @@ class _Page(HTMLParser):
         self.parts: list[str] = []
         self.links, self.in_link = 0, False
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Marked sections are comments in HTML, whatever their keyword."""
+        return self.parse_bogus_comment(i, report)
+
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:

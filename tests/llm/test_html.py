@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from tablescope.llm.html import main_text, main_text_of
@@ -49,3 +51,13 @@ def test_odd_pages(spark):
     odd = [None, "", "<p>", "plain  text", "<div>" * 3000 + "deep", "<p>cut &am", "</div></p>x", "<table><tr><td>1<td>2</table>"]
     rows = spark.createDataFrame([(h,) for h in odd], "html string").select(main_text_of(F.col("html")).alias("t")).collect()
     assert [r["t"] for r in rows] == ["", "", "", "plain text", "deep", "cut &am", "x", "1\n\n2"]
+
+
+def test_broken_markup_never_stops_a_page():
+    assert main_text("<p>a<![x[ y]]></p><p>b</p>") == "a\n\nb"
+    assert main_text("<p>a</p><![ x]><p>b") == "a\n\nb"
+    assert main_text("<p>a</p><![CDATA[ x ]]><p>b") == "a\n\nb"
+    rng = random.Random(3)
+    parts = "< > <! <![ ]]> <!-- --> <!doctype [ </ /> <p <p> </p> <div> <script> </script> & &# &#x &#99999999; \x00 a ' \" = <?".split(" ")
+    for _ in range(3000):
+        assert isinstance(main_text("".join(rng.choices(parts, k=rng.randint(1, 12)))), str)
