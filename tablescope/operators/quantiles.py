@@ -87,6 +87,7 @@ def _exact_quantiles(
     buckets: int = DEFAULT_BUCKETS,
     max_buffer: int = DEFAULT_MAX_BUFFER,
     max_distinct: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per ``keys`` with linear interpolation.
 
@@ -102,15 +103,18 @@ def _exact_quantiles(
     A caller that already knows the largest distinct count per key passes
     it as ``max_distinct`` and saves the check.
     """
-    clean = long_df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("v"))
+    times = F.lit(1) if weight is None else F.col(weight)
+    clean = long_df.where(F.col(value).isNotNull()).select(
+        *keys, F.col(value).cast("double").alias("v"), times.cast("long").alias("w")
+    )
     if max_distinct is not None and max_distinct <= max_buffer:
         # The percentile buffer is a value -> count map merged map-side, so
         # its size is bounded by the known distinct count.
         agg = clean.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("m"), F.percentile(F.col("v"), F.array(*[F.lit(p) for p in probs])).alias("_q")
+            F.sum("w").alias("m"), F.percentile(F.col("v"), F.array(*[F.lit(p) for p in probs]), F.col("w")).alias("_q")
         )
         return agg.select(*keys, "m", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
-    counts = clean.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c"))
+    counts = clean.groupBy(*keys, "v").agg(F.sum("w").alias("c"))
     widest = counts.groupBy(*keys).count().agg(F.max("count")).collect()[0][0]
     if widest is None:
         schema = ", ".join([f"`{k}` {long_df.schema[k].dataType.simpleString()}" for k in keys])
@@ -189,14 +193,17 @@ def exact_quantiles(
     buckets: int = DEFAULT_BUCKETS,
     max_buffer: int = DEFAULT_MAX_BUFFER,
     max_distinct: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per ``keys`` with linear interpolation: one
     row per key (NULL keys included) with ``m``, the number of non-null
-    values, and one double column ``q{i}`` per entry of ``probs``."""
-    rest = (probs, value, buckets, max_buffer, max_distinct)
+    values, and one double column ``q{i}`` per entry of ``probs``.  With
+    ``weight`` each row stands for that many equal values."""
+    rest = (probs, value, buckets, max_buffer, max_distinct, weight)
     if not keys:
         return _exact_quantiles(long_df, keys, *rest)
-    found = _exact_quantiles(long_df.select(_packed(keys), value), ["_key"], *rest)
+    columns = [value] if weight is None else [value, weight]
+    found = _exact_quantiles(long_df.select(_packed(keys), *columns), ["_key"], *rest)
     return found.select("_key.*", "m", *[f"q{i}" for i in range(len(probs))])
 
 

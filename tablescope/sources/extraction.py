@@ -447,6 +447,18 @@ def xlsx_first_sheets(files: DataFrame, id_col: str = "file_id", body_col: str =
     return docs.mapInArrow(_xlsx_first_sheet_batches, schema)
 
 
+def first_sheet_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(file_id, row_no, cells, header)`` for every data row of each
+    workbook's first sheet, its first row being the header; and the unreadable
+    files."""
+    rows = xlsx_first_sheets(files)
+    sheet = Window.partitionBy("file_id").orderBy("row_no")
+    data = rows.where(F.col("error").isNull()).select(
+        "file_id", "row_no", "cells", F.first("cells").over(sheet).alias("header"), F.row_number().over(sheet).alias("place")
+    )
+    return data.where((F.col("place") > 1) & (F.size("cells") > 0)).drop("place"), rows.where(F.col("error").isNotNull()).select("file_id", "error")
+
+
 def read_xlsx_long(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """First sheets in long form ``(file_id, sheet_name, row_no, column_pos,
     column_name, value)``, first row as header; and the unreadable files."""
