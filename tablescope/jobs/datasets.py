@@ -31,9 +31,9 @@ def uploaded_records(spark: SparkSession, base_dir: str) -> DataFrame:
         return F.struct(F.lit(source).alias("source"), "file_id").alias("dataset")
 
     delimited = lines.where(fits & (F.col("fields") != F.col("header"))).select(
-        of("csv"), F.col("record_no").alias("row_no"), F.col("fields").alias("cells"), "header"
+        of("csv"), F.col("record_no").alias("row_no"), F.col("fields").alias("cells"), "header", F.lit(None).cast("array<boolean>").alias("days")
     )
-    return delimited.union(sheets.select(of("xlsx"), F.col("row_no").cast("long"), "cells", "header"))
+    return delimited.union(sheets.select(of("xlsx"), F.col("row_no").cast("long"), "cells", "header", "days"))
 
 
 def upload_file_profiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,6 +47,19 @@ def upload_file_profiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.select("dataset.*", "position", "column", "type", "role", "missing_count", "unique_count", *SUMMARY)
 
 
+def read_typed_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every uploaded file read with the types that its own values have: one
+    row per cell, with the text as read and its number or time."""
+    records = materialize(uploaded_records(spark, base_dir), "uploaded_records")
+    types = D.read_types(records, D.value_counts(records), D.day_columns(records))
+    value = F.col("value")
+    time = F.when(F.col("type") == "timestamp", value.cast("timestamp_ntz"))
+    return D.every_cell(records).join(types, D.COLUMN).select(
+        "dataset.*", F.col("row_no").alias("record_no"), "position", "column", "type",
+        value.alias("text"), D.typed_number(value).alias("number"), time.alias("time"),
+    )
+
+
 def stacked_records(tables: DataFrame) -> DataFrame:
     """The rows of extracted tables with equal headers put together.
 
@@ -74,7 +87,7 @@ def document_datasets_job(spark: SparkSession, base_dir: str) -> DataFrame:
     records = materialize(stacked_records(all_tables(spark, base_dir)), "stacked_records")
     counts = materialize(D.value_counts(records), "stacked_values")
     types = materialize(D.read_types(records, counts), "stacked_columns")
-    cells = D.every_cell(records.drop("tables")).join(types, D.COLUMN)
+    cells = D.every_cell(records).join(types, D.COLUMN)
     write_result(
         cells.select(
             "dataset", "part", "row_no", "position", "column", "type",

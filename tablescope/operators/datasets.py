@@ -53,6 +53,13 @@ def filled_cells(records: DataFrame) -> DataFrame:
     ).where(F.col("value").isNotNull())
 
 
+def day_columns(records: DataFrame) -> DataFrame:
+    """``(dataset, position, days)`` of the columns in which some cells are
+    marked as days (in the array ``days`` beside ``cells``): how many."""
+    marked = records.where(F.exists("days", lambda day: day)).select("dataset", F.posexplode("days").alias("at", "day"))
+    return marked.where("day").groupBy("dataset", (F.col("at") + 1).alias("position")).agg(F.count("*").alias("days"))
+
+
 def value_counts(records: DataFrame) -> DataFrame:
     """``(dataset, position, value, count)`` of all columns."""
     return filled_cells(records).groupBy(*COLUMN, "value").agg(F.count("*").alias("count"))
@@ -143,7 +150,7 @@ def _cleaned(value: Column) -> dict[str, Column]:
 def every_cell(records: DataFrame) -> DataFrame:
     """One row for each record and header, with ``position`` and ``value``
     (NULL for a gap) in the place of ``cells`` and ``header``."""
-    others = [c for c in records.columns if c not in ("cells", "header")]
+    others = [c for c in records.columns if c in ("dataset", "part", "row_no")]
     rows = records.where(F.col("cells").isNotNull()).select(*others, "cells", F.posexplode("header").alias("at", "name"))
     return rows.select(*others, (F.col("at") + 1).alias("position"), null_na_tokens(F.get("cells", "at")).alias("value"))
 
@@ -162,10 +169,11 @@ def cleaned_value_counts(counts: DataFrame, plan: DataFrame) -> DataFrame:
     return cleaned.select(*COLUMN, F.coalesce("text", F.col("time").cast("string")).alias("text"), "number", "count")
 
 
-def read_types(records: DataFrame, counts: DataFrame) -> DataFrame:
+def read_types(records: DataFrame, counts: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """``(dataset, position, column, n, type)`` with the type that a reader
     infers from all values of a column: ``bigint``, ``double``, ``boolean`` or
-    ``string``; a column without values is ``double``."""
+    ``string``; a column without values is ``double``.  With the counts of
+    :func:`day_columns`, a column of nothing but days is ``timestamp``."""
     value, count = F.col("value"), F.col("count")
     patterns = {"bigint": INTEGER_PATTERN, "double": DECIMAL_PATTERN, "boolean": BOOLEAN_PATTERN}
     fits = counts.groupBy(*COLUMN).agg(
@@ -173,7 +181,11 @@ def read_types(records: DataFrame, counts: DataFrame) -> DataFrame:
     )
     fitting = [F.when(F.col(t) == F.col("present"), t) for t in patterns]
     kind = F.when(F.col("present").isNull(), "double").otherwise(F.coalesce(*fitting, F.lit("string")))
-    return table_columns(records).join(fits, COLUMN, "left").select(*COLUMN, "column", "n", kind.alias("type"))
+    typed = table_columns(records).join(fits, COLUMN, "left")
+    if days is not None:
+        typed = typed.join(days, COLUMN, "left")
+        kind = F.when(F.col("days") == F.col("present"), "timestamp").otherwise(kind)
+    return typed.select(*COLUMN, "column", "n", kind.alias("type"))
 
 
 def typed_number(value: Column) -> Column:

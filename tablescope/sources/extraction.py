@@ -254,6 +254,10 @@ def _col_index(ref: str) -> int:
     return n
 
 
+class DayText(str):
+    """The text of a cell that holds a day, not a text that looks like one."""
+
+
 class Workbook:
     """The sheets of one ``.xlsx`` file, cells as text."""
 
@@ -315,7 +319,7 @@ class Workbook:
             return "TRUE" if v.text.strip() == "1" else "FALSE"
         style = int(c.get("s", "0"))
         if style in self.date_styles:
-            return (_EXCEL_EPOCH + dt.timedelta(days=int(float(v.text)))).strftime("%Y-%m-%d")
+            return DayText((_EXCEL_EPOCH + dt.timedelta(days=int(float(v.text)))).strftime("%Y-%m-%d"))
         return _number_text(v.text)
 
     def rows(self, path: str) -> list[tuple[int, list[str | None]]]:
@@ -397,6 +401,7 @@ def _xlsx_first_sheet_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             ("sheet_name", pa.string()),
             ("row_no", pa.int32()),
             ("cells", pa.list_(pa.string())),
+            ("days", pa.list_(pa.bool_())),
             ("error", pa.string()),
         ]
     )
@@ -409,11 +414,11 @@ def _xlsx_first_sheet_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
                 if not wb.sheets:
                     continue
                 name, path = wb.sheets[0]
-                found = [(name, rno, cells, None) for rno, cells in wb.rows(path)]
+                found = [(name, rno, cells, [isinstance(c, DayText) for c in cells], None) for rno, cells in wb.rows(path)]
             except Exception as exc:
-                found = [(None, None, None, f"{type(exc).__name__}: {exc}")]
-            for name, rno, cells, err in found:
-                for k, v in zip(schema.names, (fid, name, rno, cells, err)):
+                found = [(None, None, None, None, f"{type(exc).__name__}: {exc}")]
+            for row in found:
+                for k, v in zip(schema.names, (fid, *row)):
                     out[k].append(v)
         yield pa.RecordBatch.from_pydict(out, schema=schema)
 
@@ -440,21 +445,22 @@ def extract_office_tables(files: DataFrame, id_col: str, kind_col: str, body_col
 
 
 def xlsx_first_sheets(files: DataFrame, id_col: str = "file_id", body_col: str = "body") -> DataFrame:
-    """``(file_id, sheet_name, row_no, cells, error)``: the rows of each
-    workbook's first sheet, or one error row for an unreadable file."""
-    schema = "file_id bigint, sheet_name string, row_no int, cells array<string>, error string"
+    """``(file_id, sheet_name, row_no, cells, days, error)``: the rows of each
+    workbook's first sheet, or one error row for an unreadable file.  ``days``
+    marks the cells in a date style."""
+    schema = "file_id bigint, sheet_name string, row_no int, cells array<string>, days array<boolean>, error string"
     docs = files.select(F.col(id_col).cast("long").alias("file_id"), F.col(body_col).alias("body"))
     return docs.mapInArrow(_xlsx_first_sheet_batches, schema)
 
 
 def first_sheet_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(file_id, row_no, cells, header)`` for every data row of each
+    """``(file_id, row_no, cells, days, header)`` for every data row of each
     workbook's first sheet, its first row being the header; and the unreadable
     files."""
     rows = xlsx_first_sheets(files)
     sheet = Window.partitionBy("file_id").orderBy("row_no")
     data = rows.where(F.col("error").isNull()).select(
-        "file_id", "row_no", "cells", F.first("cells").over(sheet).alias("header"), F.row_number().over(sheet).alias("place")
+        "file_id", "row_no", "cells", "days", F.first("cells").over(sheet).alias("header"), F.row_number().over(sheet).alias("place")
     )
     return data.where((F.col("place") > 1) & (F.size("cells") > 0)).drop("place"), rows.where(F.col("error").isNotNull()).select("file_id", "error")
 

@@ -246,13 +246,20 @@ def upload_preview(uploads: DataFrame, k: int = 10) -> DataFrame:
     return per_file.join(first, "file_id", "left").select("file_id", "total_records", "record_no", "fields")
 
 
+def _files(spark, paths: str | list[str], sep: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(paths).select(
+        F.xxhash64("path").alias("file_id"), F.lit(sep).alias("sep"), F.col("content").alias("body")
+    )
+
+
 def read_delimited_files(spark, paths: str | list[str], sep: str = ",") -> tuple[DataFrame, DataFrame]:
     """Delimited files on any Hadoop file system read as uploads: every file
     decoded (UTF-8, else Latin-1), records split with quoting, all columns as
     strings with missing-value tokens as NULL; plus quarantined records."""
-    files = (
-        spark.read.format("binaryFile")
-        .load(paths)
-        .select(F.xxhash64("path").alias("file_id"), F.lit(sep).alias("sep"), F.col("content").alias("body"))
-    )
-    return read_uploads_raw(files)
+    return read_uploads_raw(_files(spark, paths, sep))
+
+
+def read_typed_delimited_files(spark, paths: str | list[str], sep: str = ",") -> tuple[DataFrame, DataFrame]:
+    """As :func:`read_delimited_files`, with each column's type inferred over
+    all rows of all files."""
+    return read_uploads_typed(_files(spark, paths, sep))

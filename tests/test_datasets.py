@@ -11,6 +11,7 @@ import pytest
 from tablescope.functions.parsing import DATE_NAME_HINTS, DATE_SHAPE_PATTERNS, MONTH_ABBREVIATIONS, NA_TOKENS
 from tablescope.jobs import datasets as J
 from tablescope.operators import datasets as D
+from tablescope.sources import uploads
 
 NUMBER = re.compile(r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*", re.ASCII)
 DATE = re.compile(r"(\w+)-(\w+)-(\d+)(?: (\d\d):(\d\d):(\d\d))?", re.ASCII)
@@ -196,3 +197,32 @@ def test_stacking_by_exact_header(spark):
         ("pdf", 2, "empty"): (0, "double", "binary", 0, None),
     }
     assert {r["tables"] for r in stacked.where("dataset.source_id = 9").collect()} == {3}
+
+
+def test_files_are_read_with_their_own_types(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    rows = J.read_typed_files_job(spark, base).collect()
+    columns, texts = defaultdict(list), defaultdict(int)
+    for r in rows:
+        columns[r["source"], r["file_id"], r["position"]].append(r)
+    for (source, _, _), cells in columns.items():
+        kind = cells[0]["type"]
+        present = [r["text"] for r in cells if r["text"] is not None]
+        texts[source, kind] += 1
+        if kind == "timestamp":
+            assert source == "xlsx" and all(r["time"] is None if r["text"] is None else str(r["time"].date()) == r["text"] for r in cells)
+            continue
+        assert kind == read_column(cells[0]["column"], present)[1]
+        for r in cells:
+            number = None if kind == "string" or r["text"] is None else kind != "boolean" and float(r["text"])
+            assert r["time"] is None and (r["number"] == number or kind == "boolean")
+    assert texts["xlsx", "timestamp"] and texts["csv", "bigint"] and texts["csv", "string"]
+
+
+def test_typed_files_by_path(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n,x,t,b\n1,1.5,a,True\n", encoding="utf-8")
+    (tmp_path / "b.csv").write_text("n,x,t,b\n2,NA,3,false\n4,1e3\n", encoding="utf-8")
+    table, bad = uploads.read_typed_delimited_files(spark, str(tmp_path))
+    assert table.drop("file_id", "record_no").dtypes == [("n", "bigint"), ("x", "double"), ("t", "string"), ("b", "boolean")]
+    assert sorted(map(tuple, table.select("n", "x", "t", "b").collect())) == [(1, 1.5, "a", True), (2, None, "3", False)]
+    assert bad.count() == 1
