@@ -42,3 +42,35 @@ def test_unknown_chart_raises_and_idea_falls_back(spark, table):
     # A one-column scatter idea falls back to a histogram of the number.
     out = idea_chart(table, "scatter", ["v", "missing"], ["id"]).collect()
     assert sum(r["count"] for r in out) == 200 and len(out) == 20
+
+
+def test_charts_read_from_shared_groups(spark, table):
+    rows = table.collect()
+    keys = {("g", None): "g", ("g", "w"): "g by w", ("w", None): "w", ("w", "g"): "w by g"}
+    specs = [B.spec(name, "sums", x, "v", color) for (x, color), name in keys.items()]
+    specs += [B.spec("ids", "sums", "g", "id"), B.spec("few", "counts", "w", top=2), B.spec("pie", "pie", "w", top=3), B.spec("same", "counts", "w", top=2)]
+    found: dict = {}
+    for r in B.batch_charts(table, specs, [], ["id"]).collect():
+        found.setdefault(r["key"], {})[r["label"], r["series"]] = (r["y"], r["count"])
+    for (x, color), name in keys.items():
+        expected: dict = {}
+        for r in rows:
+            group = tuple(None if c is None or r[c] is None else str(r[c]) for c in (x, color))
+            if group[0] is not None:
+                total, n = expected.get(group, (0.0, 0))
+                expected[group] = (total + r["v"], n + 1)
+        assert found[name] == expected
+    assert found["ids"]["b", None] == (sum(range(1, 200, 3)), 67)
+    assert found["few"] == found["same"] == {("0.0", None): (40.0, 40), ("1.0", None): (40.0, 40)}
+    assert {y for y, _ in found["pie"].values()} == {20.0} and len(found["pie"]) == 5
+
+
+def test_scatter_samples_have_an_exact_size(spark, table):
+    specs = [B.spec("a", "points", "v", "w"), B.spec("b", "points", "id", "v", "g"), B.spec("c", "points", "g", "v")]
+    found = [tuple(r) for r in B.batch_charts(table, specs, [], ["id"], max_points=30).collect()]
+    again = [tuple(r) for r in B.batch_charts(table.repartition(3), specs, [], ["id"], max_points=30).collect()]
+    assert sorted(found, key=str) == sorted(again, key=str)
+    assert [sum(r[0] == key for r in found) for key in "abc"] == [30, 30, 0]
+    every = {(r["id"], r["v"]) for r in table.collect()}
+    assert {(r[3], r[4]) for r in found if r[0] == "b"} <= every
+    assert B.batch_charts(table, specs, [], ["id"]).where("key = 'a'").count() == 200
