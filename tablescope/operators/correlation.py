@@ -2,14 +2,19 @@
 
 Pearson r is computed from regression moments over complete pairs, so NULLs
 drop out pair by pair and a constant side gives NULL instead of an error.
-All pairs share one scan: rows are unpivoted to one row per pair, and one
-small grouped aggregate answers every pair.
+All pairs share one scan.  A few pairs are unpivoted to one row each and
+answered by one small grouped aggregate; for many, every task multiplies the
+matrices of its values and of what is present, and the products are summed.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from collections.abc import Iterator
+from functools import reduce
+from itertools import combinations, combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +23,12 @@ from tablescope.functions.stats import correlation_test, counted_corr, safe_corr
 from tablescope.operators.concurrent import run_together
 from tablescope.operators.profiling import column_stats, with_roles
 from tablescope.operators.quantiles import running_counts
+from tablescope.sources.tables import materialize
+
+MANY_PAIRS = 500  # from here on, products of matrices are cheaper than a row per pair
+BLOCK_COLUMNS = 1000  # columns of each side that a task multiplies at once
+#: A variance below this share of its second moment may be rounding only.
+LEAST_SHARE = 1e-9
 
 
 def _dtype(df: DataFrame, name: str):
@@ -28,7 +39,74 @@ def _dtype(df: DataFrame, name: str):
 
 
 def pair_correlations(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    """``(col_a, col_b, r, pairs)`` for each listed pair of columns.
+    """``(col_a, col_b, r, pairs)`` for each listed pair of columns."""
+    return _few_pairs(df, pairs) if len(pairs) < MANY_PAIRS else _many_pairs(df, pairs)
+
+
+def _products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums over the rows of a task that two columns, one of each side, both
+    fill: how many, of the values, of their squares and of their products."""
+    total = None
+    for batch in batches:
+        sides = [side.flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1) for side in batch.columns]
+        (a, has_a), (b, has_b) = [(np.nan_to_num(side, nan=0.0), (~np.isnan(side)).astype(float)) for side in sides]
+        sums = np.stack([has_a.T @ has_b, a.T @ has_b, has_a.T @ b, (a * a).T @ has_b, has_a.T @ (b * b), a.T @ b])
+        total = sums if total is None else total + sums
+    if total is not None:
+        _, rows, columns = total.shape
+        places = [np.repeat(np.arange(rows), columns), np.tile(np.arange(columns), rows)]
+        names = ["i", "j", "n", "x", "y", "xx", "yy", "xy"]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*places, *total.reshape(6, -1))], names=names)
+
+
+def _many_pairs(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Correlations from matrix products: a row costs no more memory than its
+    columns, and a task passes on one row per pair, not one per row and pair.
+
+    Values are taken from their column's mean.  Pairs whose variance is lost in
+    rounding, such as a column that is constant where the other is filled, are
+    left to :func:`_few_pairs`.
+    """
+    spark = df.sparkSession
+    names = sorted({c for p in pairs for c in p})
+    values = [numeric_value(c, _dtype(df, c)) for c in names]
+    spans = df.select(*[v.alias(f"c{i}") for i, v in enumerate(values)]).agg(
+        *[f(f"c{i}").alias(f"{f.__name__}{i}") for i in range(len(names)) for f in (F.avg, F.min, F.max)]
+    ).collect()[0]
+    away = [(v - F.lit(spans[f"avg{i}"])).cast("double") for i, v in enumerate(values)]
+    blocks = [range(at, min(at + BLOCK_COLUMNS, len(names))) for at in range(0, len(names), BLOCK_COLUMNS)]
+    parts = [
+        df.select(F.array(*[away[i] for i in a]).alias("a"), F.array(*[away[i] for i in b]).alias("b"))
+        .mapInArrow(_products, "i long, j long, n double, x double, y double, xx double, yy double, xy double")
+        .withColumns({"i": F.col("i") + a.start, "j": F.col("j") + b.start})
+        for a, b in combinations_with_replacement(blocks, 2)
+    ]
+    sums = reduce(DataFrame.unionByName, parts).groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "x", "y", "xx", "yy", "xy")])
+    places = {c: i for i, c in enumerate(names)}
+    asked = spark.createDataFrame(
+        [(min(places[a], places[b]), max(places[a], places[b]), a, b) for a, b in pairs], "i long, j long, col_a string, col_b string"
+    )
+    constant = [i for i in range(len(names)) if spans[f"min{i}"] == spans[f"max{i}"]]
+    n = F.col("n")
+    x, y = F.col("xx") - F.try_divide(F.col("x") * F.col("x"), n), F.col("yy") - F.try_divide(F.col("y") * F.col("y"), n)
+    r = F.try_divide(F.col("xy") - F.try_divide(F.col("x") * F.col("y"), n), F.sqrt(F.abs(x)) * F.sqrt(F.abs(y)))
+    alone = F.col("i").isin(constant) | F.col("j").isin(constant) | F.coalesce(n < 2, F.lit(True))
+    unclear = ~alone & ((x <= LEAST_SHARE * F.col("xx")) | (y <= LEAST_SHARE * F.col("yy")))
+    found = materialize(
+        asked.join(sums, ["i", "j"], "left").select(
+            "col_a", "col_b",
+            F.when(~alone, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("r"),
+            F.coalesce(n, F.lit(0)).cast("bigint").alias("pairs"),
+            unclear.alias("unclear"),
+        ),
+        "pair_correlations",
+    )
+    again = [(row["col_a"], row["col_b"]) for row in found.where("unclear").collect()]
+    return found.where("not unclear").drop("unclear").unionByName(_few_pairs(df, again))
+
+
+def _few_pairs(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Correlations from one aggregate over a row per pair.
 
     Rows are unpivoted to one ``(pair, x, y)`` row per pair, so a single
     small grouped aggregate (four moments) covers every pair, however many.
