@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablescope.functions.columns import col_ref, numeric_value, value_as_text
+from tablescope.operators.frequent import top_values
 from tablescope.operators.quantiles import exact_quantiles, row_positions
 
 
@@ -38,16 +39,13 @@ def value_counts(df: DataFrame, col: str, k: int | None = None) -> DataFrame:
     of a full listing come from a range-partitioned sort, never from a
     single-partition window.
     """
-    v = _text(df, col)
-    freqs = df.select(v.alias("value")).where(F.col("value").isNotNull()).groupBy("value").agg(
-        F.count(F.lit(1)).alias("count")
-    )
+    values = df.select(_text(df, col).alias("value"))
     order = [F.col("count").desc(), F.col("value").asc()]
     if k is not None:
-        top = freqs.orderBy(*order).limit(k)
-        return top.select(
+        return top_values(values, k).select(
             "value", "count", F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank")
         )
+    freqs = values.where(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("count"))
     ranked = row_positions(freqs, order)
     return ranked.select("value", "count", (F.col("_position") + 1).cast("int").alias("rank"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions.columns import col_ref, value_as_text
+from tablescope.operators.frequent import top_values
 
 
 def _order(order_by: list[str]):
@@ -60,18 +61,11 @@ def sample_rows(df: DataFrame, size: int = 10_000, seed: int = 42) -> DataFrame:
     return ranked.orderBy("_h1", "_h2").limit(size).drop("_h1", "_h2")
 
 
-def top_categories(df: DataFrame, col: str, k: int) -> DataFrame:
-    """The ``k`` most frequent non-null values of ``col`` (ties: value)."""
-    freqs = df.where(col_ref(col).isNotNull()).groupBy(col_ref(col).alias("_value")).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    return freqs.orderBy(F.col("_n").desc(), F.col("_value").asc()).limit(k).select("_value")
-
-
 def keep_top_categories(df: DataFrame, col: str, k: int) -> DataFrame:
     """Rows whose ``col`` is among its ``k`` most frequent values.
 
     The kept values (at most ``k``) are broadcast into a semi join.
     """
-    kept = top_categories(df, col, k)
-    return df.join(F.broadcast(kept), col_ref(col) == F.col("_value"), "left_semi")
+    text = value_as_text(col, df.schema[col].dataType)
+    kept = top_values(df.select(text.alias("value")), k).select(F.col("value").alias("_value"))
+    return df.join(F.broadcast(kept), text == F.col("_value"), "left_semi")
