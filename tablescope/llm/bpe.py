@@ -29,27 +29,32 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Words are cut out by this pattern and encoded one by one.
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 SLICE_BYTES = 2_000_000  # of text that is worked on at once
-KNOWN_WORDS = 200_000  # encoded words that a task remembers
+KNOWN_WORDS = 200_000  # encoded words that a task remembers, beside as many from before
 
 LONG_WORD = 100  # bytes
 
-#: Contracts the leftmost pair of lowest rank of each word in every step.
+#: Contracts the leftmost pair of lowest rank of each word in every step.  A
+#: token ends where its word's next one begins; ``turn`` holds a pair's rank and
+#: both places, so its minimum names the pair to contract.
 ENCODE_SQL = """
-WITH RECURSIVE tokens(word, pos, id, done) AS (
-    SELECT word, pos, id, false FROM letters
+WITH RECURSIVE tokens(word, pos, stop, id, done) AS (
+    SELECT word, pos, pos + 1, id, false FROM letters
     UNION ALL
     (
-        WITH ranked AS MATERIALIZED (
-            SELECT n.word, n.pos, n.id, n.next_pos, m.id AS merged, m.id::BIGINT * 1000 + n.pos AS turn
-            FROM (
-                SELECT word, pos, id, lead(id) OVER by_place AS next_id, lead(pos) OVER by_place AS next_pos
-                FROM tokens WHERE NOT done WINDOW by_place AS (PARTITION BY word ORDER BY pos)
-            ) n LEFT JOIN merges m ON n.id = m.first_id AND n.next_id = m.second_id
-        ), best AS (
-            SELECT word, min(turn) AS first_turn, arg_min(next_pos, turn) AS taken FROM ranked GROUP BY word
+        WITH live AS MATERIALIZED (
+            SELECT word, pos, stop, id FROM tokens WHERE NOT done
+        ), pairs AS MATERIALIZED (
+            SELECT a.word, a.pos, b.pos AS taken, b.stop, m.id, m.id::BIGINT * 1000000 + a.pos * 1000 + b.pos AS turn
+            FROM live a
+            JOIN live b ON a.word = b.word AND a.stop = b.pos
+            JOIN merges m ON a.id = m.first_id AND b.id = m.second_id
+        ), best AS MATERIALIZED (
+            SELECT word, min(turn) AS turn FROM pairs GROUP BY word
         )
-        SELECT word, pos, CASE WHEN turn = first_turn THEN merged ELSE id END, first_turn IS NULL
-        FROM ranked JOIN best USING (word) WHERE pos IS DISTINCT FROM taken
+        SELECT word, pos, stop, id, turn IS NULL FROM live LEFT JOIN best USING (word)
+        WHERE turn IS NULL OR pos NOT IN (turn % 1000, turn // 1000 % 1000)
+        UNION ALL
+        SELECT word, pos, stop, id, false FROM pairs JOIN best USING (word, turn)
     )
 )
 SELECT word, id FROM tokens WHERE done ORDER BY word, pos
@@ -107,6 +112,7 @@ class Encoder(Database):
         super().__init__()
         self.rank = {token: i for i, token in enumerate(tokens)}
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}  # what was known when it became too much
         pairs = [
             (self.rank[t[:i]], self.rank[t[i:]], rank)
             for rank, t in enumerate(tokens)
@@ -164,10 +170,13 @@ class Encoder(Database):
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = regex.compile(WORD).findall
         split = [cut(t) for t in texts]
-        new = {w for words in split for w in words} - self.known.keys()
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, {w for words in split for w in words}
-        self._learn(sorted(new))
+        wanted = {w for words in split for w in words}
+        if len(self.known.keys() | wanted) > KNOWN_WORDS:
+            self.known, self.earlier = {}, self.known
+        new = wanted - self.known.keys()
+        again = new & self.earlier.keys()
+        self.known.update((w, self.earlier[w]) for w in again)
+        self._learn(sorted(new - again))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
