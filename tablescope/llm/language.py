@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablescope.sources.tables import read_table
@@ -128,31 +128,36 @@ class ByteConvNet:
         }
 
 
-def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = SAMPLES_PER_LANGUAGE) -> ByteConvNet:
-    """Fit the network on at most ``per_language`` texts of each language.
+def train(
+    labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
+    per_language: int = SAMPLES_PER_LANGUAGE, snippet_chars: int = SNIPPET_CHARS,
+) -> ByteConvNet:
+    """Fit the network on at most ``per_language`` different texts of each
+    language, of which it sees ``snippet_chars`` characters each.
 
-    The sample is drawn by the hash of the text, so it does not depend on
-    row order or partitioning.  Rows without text or language are ignored;
-    if none is left, the model knows no language.  One row per language and the sampled
-    snippets are all that reaches the driver.
+    The sample is drawn by the hash of the text, so it does not depend on row
+    order or partitioning, and a text with many copies counts once.  Rows
+    without text or language are ignored; if none is left, the model knows no
+    language.  One row per language and the sampled snippets are all that
+    reaches the driver.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(
         F.lower(text_col).alias("text"), F.col(lang_col).alias("lang")
-    )
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    ).withColumn("draw", F.xxhash64("text"))
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n")).collect()}
     if not counts:
         return ByteConvNet([])
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, 1.5 * per_language / n))])
-    draw = F.xxhash64("text")
-    place = F.pmod(F.xxhash64(draw), F.greatest(F.length("text") - SNIPPET_CHARS, F.lit(0)) + 1)
+    place = F.pmod(F.xxhash64("draw"), F.greatest(F.length("text") - snippet_chars, F.lit(0)) + 1)
+    first = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     sample = (
-        rows.withColumn("draw", draw)
-        .where(F.pmod("draw", F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
-        .select("lang", "draw", F.substring("text", place.cast("int") + 1, F.lit(SNIPPET_CHARS)).alias("text"))
+        rows.where(F.pmod("draw", F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
+        .select("lang", "draw", F.substring("text", place.cast("int") + 1, F.lit(snippet_chars)).alias("text"))
+        .groupBy("lang", "draw").agg(F.min("text").alias("text"))
+        .withColumn("first", first)
+        .where(F.col("first") <= per_language)
         .toPandas()
-        .sort_values(["lang", "draw", "text"])
-        .groupby("lang")
-        .head(per_language)
+        .sort_values(["lang", "draw"])
     )
     labels = sorted(counts)
     targets = sample["lang"].map({lang: i for i, lang in enumerate(labels)}).to_numpy()
