@@ -1,7 +1,8 @@
 """Cleaning a web corpus for training, stage by stage.
 
 Each stage takes the documents that the one before it kept and returns those
-that it keeps, with the same columns; the last returns their tokens.  ``run``
+that it keeps, with the same columns (``doc_id``, ``text``, ``lang``, ``source``
+and ``n_chars`` at least); the last returns their tokens.  ``run``
 writes every stage's result as Parquet and reads it again, so that a lost
 executor never costs more than the stage at hand.
 """
@@ -16,15 +17,20 @@ from pyspark.sql import functions as F
 from tablescope.llm import bpe, decontamination, language, lines, simhash
 from tablescope.sources.tables import read_table, write_result
 
+LEAST_SCORE = 0.5  # probability that a document's language needs
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told (no text or no letters).
-    If no document names its language, all that have letters stay."""
+    """Drop documents in which no language can be told: those without letters,
+    and mixtures in which none reaches :data:`LEAST_SCORE`.  Documents without
+    a language label get the one found.  If no document names its language,
+    all that have letters stay as they are."""
     model = language.train(docs)
     if not model.labels:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.language_of(model, F.col("text"))["lang"]
-    return docs.where(found != language.UNDETERMINED)
+    judged = docs.withColumn("found", F.explode(F.array(language.language_of(model, F.col("text")))))
+    known = judged.where(F.col("found.score") >= LEAST_SCORE)
+    return known.withColumn("lang", F.coalesce("lang", "found.lang")).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
