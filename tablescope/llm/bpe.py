@@ -30,6 +30,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 SLICE_BYTES = 2_000_000  # of text that is worked on at once
 KNOWN_WORDS = 200_000  # encoded words that a task remembers, beside as many from before
+WORDS_AT_ONCE = 5_000  # words that one query encodes; it holds the rows of all their steps
 
 LONG_WORD = 100  # bytes
 
@@ -131,7 +132,8 @@ class Encoder(Database):
                 self.known[word] = self.rank[spelled].to_bytes(4, "little")
             else:
                 (short if len(spelled) < LONG_WORD else long).append((word, spelled))
-        self._merge(short, self._merge_short)
+        for at in range(0, len(short), WORDS_AT_ONCE):
+            self._merge(short[at : at + WORDS_AT_ONCE], self._merge_short)
         self._merge(long, self._merge_long)
 
     def _merge_short(self, letters: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
