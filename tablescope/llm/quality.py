@@ -9,6 +9,7 @@ few documents.  The order only affects the time, never which documents pass.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 SAMPLE_ROWS = 2000  # documents on which the rules are timed
 TIMINGS = 2  # runs per rule; the fastest counts
+TIMES = 5  # evaluations of a rule on each document in one run
+#: Rejects nothing but reads what the rules read; its time is that of a bare job.
+IDLE = "text = '' and n_words + word_chars + n_symbols + n_dup_lines < 0"
 
 
 def words_of(text: Column) -> Column:
@@ -41,12 +45,17 @@ def repeated_lines(text: Column) -> Column:
     return F.transform(F.array(lines), lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long"))[0]
 
 
+def _window_hash(words: list[Column]) -> Column:
+    return F.xxhash64(*words)
+
+
 def repeated_words(words: Column, window: int = 3) -> Column:
     """Words inside a window of ``window`` words that the text has twice or more.
 
     Each window becomes one number: its hash in the upper bits, its place in
     as many lower bits as the text needs.  After sorting, equal windows are
-    neighbours.
+    neighbours.  Windows that share their hash are then sorted by their words,
+    so that hashes never decide.
     """
 
     def shift(value: Column, bits: Column) -> Column:
@@ -57,23 +66,31 @@ def repeated_words(words: Column, window: int = 3) -> Column:
         places = shift(F.lit(1).cast("long"), bits) - 1
         keys = F.transform(
             F.sequence(F.lit(0), F.size(words) - window),
-            lambda i: shift(F.xxhash64(*[F.get(words, i + k) for k in range(window)]), bits).bitwiseOR(i.cast("long")),
+            lambda i: shift(_window_hash([F.get(words, i + k) for k in range(window)]), bits).bitwiseOR(i.cast("long")),
         )
 
-        def same(a: Column, b: Column) -> Column:
-            return F.call_function("shiftright", a.bitwiseXOR(b), bits) == 0
-
-        def covered(sorted_keys: Column) -> Column:
-            last = F.size(sorted_keys) - 1
-            twice = F.filter(
-                sorted_keys,
-                lambda key, i: ((i > 0) & same(key, F.get(sorted_keys, F.greatest(i - 1, F.lit(0)))))
-                | ((i < last) & same(key, F.get(sorted_keys, F.least(i + 1, last)))),
+        def twins(ordered: Column, same: Callable[[Column, Column], Column]) -> Column:
+            """Members of a sorted array that equal a neighbour."""
+            last = F.size(ordered) - 1
+            return F.filter(
+                ordered,
+                lambda x, i: ((i > 0) & same(x, F.get(ordered, F.greatest(i - 1, F.lit(0)))))
+                | ((i < last) & same(x, F.get(ordered, F.least(i + 1, last)))),
             )
-            starts = F.transform(twice, lambda key: key.bitwiseAND(places))
+
+        def spelled(key: Column) -> Column:
+            place = key.bitwiseAND(places).cast("int")
+            return F.struct(F.array(*[F.get(words, place + k) for k in range(window)]).alias("window"), place.alias("place"))
+
+        def covered(ordered: Column) -> Column:
+            starts = F.transform(twins(ordered, lambda a, b: a["window"] == b["window"]), lambda x: x["place"])
             return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda s: F.sequence(s, s + window - 1)))))
 
-        return F.transform(F.array(F.sort_array(keys)), covered)[0].cast("long")
+        def likely(ordered: Column) -> Column:
+            found = twins(ordered, lambda a, b: F.call_function("shiftright", a.bitwiseXOR(b), bits) == 0)
+            return F.transform(F.array(F.sort_array(F.transform(found, spelled))), covered)[0]
+
+        return F.transform(F.array(F.sort_array(keys)), likely)[0].cast("long")
 
     bits = F.length(F.bin(F.size(words).cast("long")))
     bound = F.array(F.struct(words.alias("words"), bits.alias("bits")))
@@ -96,26 +113,33 @@ def order_rules(docs: DataFrame, rules: dict[str, str], text_col: str = "text",
     """The rules' names by rejections per second, the best first.
 
     About ``sample_rows`` documents are drawn and measured once; each rule
-    then runs on them by itself."""
+    then runs on them by itself, several times over.  The time that a job takes
+    without any rule does not count."""
     total = docs.count()
     if not total:
         return list(rules)
     drawn = docs.select(F.col(text_col).alias("text")).sample(min(1.0, sample_rows / total), seed=1)
     sample = materialize(measure(drawn), "quality_sample")
-    worth = {}
-    for name, rule in rules.items():
+    repeated = sample.withColumn("_again", F.explode(F.sequence(F.lit(1), F.lit(TIMES))))
+
+    def run(rule: str) -> tuple[int, float]:
         seconds = []
         for _ in range(TIMINGS):
             began = time.perf_counter()
-            rejected = sample.agg(F.count_if(F.expr(rule))).first()[0]
+            rejected = repeated.agg(F.count_if(F.expr(rule))).first()[0]
             seconds.append(time.perf_counter() - began)
-        worth[name] = rejected / min(seconds)
+        return rejected, min(seconds)
+
+    idle = run(IDLE)[1]
+    measured = {name: run(rule) for name, rule in rules.items()}
+    worth = {name: rejected / max(seconds - idle, 0.001) for name, (rejected, seconds) in measured.items()}
     return sorted(rules, key=lambda name: -worth[name])
 
 
 def cascade(rules: dict[str, str], order: list[str]) -> Column:
     """True for documents that no rule rejects; a later rule is evaluated only
-    where the earlier ones did not reject."""
+    where the earlier ones did not reject.  Needs the columns that the rules
+    name: ``text`` and the measures."""
     verdict = F.when(F.expr(rules[order[0]]), False)
     for name in order[1:]:
         verdict = verdict.when(F.expr(rules[name]), False)

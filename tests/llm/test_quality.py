@@ -28,6 +28,13 @@ def test_measures(spark):
         assert got == expected(row["text"]), row["text"]
 
 
+def test_windows_with_equal_hashes_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_window_hash", lambda words: F.length(words[0]).cast("long"))
+    texts = ["a b c d e f", "a b c x a b c y b c x", "a b c d e a b c", *(" ".join("abcd"[i * k % 4] for i in range(9)) for k in range(4))]
+    for row in quality.measure(documents(spark, texts)).collect():
+        assert row["n_repeat_words"] == expected(row["text"])[4], row["text"]
+
+
 def test_order_never_changes_the_verdict(spark):
     rng = random.Random(5)
     good = [sentence(rng, 80) for _ in range(10)]
