@@ -15,7 +15,8 @@ corpus would move many times its size, so the work narrows down in steps:
    of the documents, are too much for one task.  Their suffixes are hashed
    where the text is read, and Spark finds the earliest place of each hash.
 
-Hashes of any stretch come from polynomial prefix hashes in constant time.
+Hashes of any stretch come from polynomial prefix hashes in constant time;
+anchors are picked by a cheaper hash.
 Between the steps, Bloom filters of fixed size tell the tasks which anchors
 and segments are wanted; a false hit costs time and changes nothing.
 """
@@ -23,6 +24,7 @@ and segments are wanted; a false hit costs time and changes nothing.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,11 @@ ANCHOR = 32  # bytes
 PRIME = np.uint64((1 << 31) - 1)
 BASES = (1_234_567_891, 987_654_321)
 MORE_BASES = (1_618_033_988, 1_414_213_562)  # where no bytes are at hand to confirm equal hashes
+#: Factors and byte values of the hash that picks anchors: arithmetic modulo
+#: 2**64 is quicker than modulo a prime, and good enough to choose by.
+BYTE_HASHES = np.random.RandomState(1).randint(0, np.iinfo(np.uint64).max, 256, np.uint64)
+HALF_FACTORS = np.random.RandomState(2).randint(0, np.iinfo(np.uint64).max, ANCHOR.bit_length() - 1, np.uint64) | np.uint64(3)
+JOINED_BYTES = 50_000  # of texts that are hashed as one string, for speed
 FILTER_BLOCKS = 1 << 20  # of 64 bits: 8 MB in every task
 CROWD = 20_000  # most segments with one anchor that one task sorts
 SLICE_BYTES = 500_000  # of segments that a task gathers before it sorts
@@ -79,31 +86,58 @@ class PrefixHashes:
         return (self.short(start, end) << np.uint64(31) | self.short(start, end, 1)).astype(np.int64)
 
 
-def segments(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Cut the stretches of a text into segments: the hash of each one's
-    anchor, of its whole string, and the first and last start of a stretch."""
-    if len(data) < PASSAGE:
-        return (np.zeros(0, np.int64),) * 4
-    hashes = PrefixHashes(data)
-    n, width = len(data) - ANCHOR + 1, PASSAGE - ANCHOR + 1
-    order = hashes.short(slice(0, n), slice(ANCHOR, None)) * np.uint64(0x9E3779B97F4A7C15)
-    # Hash above, place below: the minimum is the leftmost smallest hash.
-    ranked = np.full(-(-n // width) * width, np.iinfo(np.uint64).max)
-    ranked[:n] = order & np.uint64(0xFFFFFFFF00000000) | np.arange(n, dtype=np.uint64)
-    blocks = ranked.reshape(-1, width)
-    to_left = np.minimum.accumulate(blocks, axis=1).reshape(-1)
-    to_right = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].reshape(-1)
-    anchor = (np.minimum(to_right[: n - width + 1], to_left[width - 1 : n]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    cut = np.flatnonzero(np.diff(anchor)) + 1
-    first, last = np.append(0, cut), np.append(cut, len(anchor)) - 1
-    at = anchor[first]
-    return hashes.of(at, at + ANCHOR), hashes.of(first, last + PASSAGE), first, last
-
-
-def _occurrence(whole, first, seed):
+def _anchor_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of every string of ``ANCHOR`` bytes, each from two of half the length."""
+    hashes = BYTE_HASHES[data]
+    for i in range(ANCHOR.bit_length() - 1):
+        half = 1 << i
+        hashes = hashes[:-half] * HALF_FACTORS[i] + hashes[half:]
+    return hashes
+
+
+class Segments:
+    """The segments of several texts, which are hashed as one string: each
+    one's text, the hash of its anchor, and the first and last start of a
+    stretch, as places in that string."""
+
+    def __init__(self, texts: list[bytes]):
+        self.data = data = np.frombuffer(b"".join(texts), np.uint8)
+        ends = np.cumsum([len(t) for t in texts])
+        self.begins = np.append(0, ends[:-1])
+        self.text = self.anchor = self.first = self.last = np.zeros(0, np.int64)
+        if len(data) < PASSAGE:
+            return
+        hashes = _anchor_hashes(data)
+        n, width = len(hashes), PASSAGE - ANCHOR + 1
+        # Hash above, place below: the minimum is the leftmost smallest hash.
+        ranked = np.full(-(-n // width) * width, np.iinfo(np.uint64).max)
+        ranked[:n] = hashes & np.uint64(0xFFFFFFFF00000000) | np.arange(n, dtype=np.uint64)
+        blocks = ranked.reshape(-1, width)
+        to_left = np.minimum.accumulate(blocks, axis=1).reshape(-1)
+        to_right = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].reshape(-1)
+        at = (np.minimum(to_right[: n - width + 1], to_left[width - 1 : n]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        for end in ends.tolist():  # no stretch reaches into the next text
+            at[max(0, end - PASSAGE + 1) : end] = -1
+        cut = np.flatnonzero(np.diff(at)) + 1
+        first, last = np.append(0, cut), np.append(cut, len(at)) - 1
+        inside = at[first] >= 0
+        self.first, self.last = first[inside], last[inside]
+        self.anchor = hashes[at[self.first]].view(np.int64)
+        self.text = np.searchsorted(ends, self.first, side="right")
+
+    def keep(self, wanted: np.ndarray) -> None:
+        for name in ("text", "anchor", "first", "last"):
+            setattr(self, name, getattr(self, name)[wanted])
+
+    def place(self) -> np.ndarray:
+        """The first start of a stretch, counted in its own text."""
+        return self.first - self.begins[self.text]
+
+
+def _occurrence(anchor, first, seed):
     """A number for one segment of one document, from columns or from arrays."""
-    xor = Column.bitwiseXOR if isinstance(whole, Column) else np.bitwise_xor
-    return xor(xor(whole, first * 16_777_216), seed)
+    xor = Column.bitwiseXOR if isinstance(anchor, Column) else np.bitwise_xor
+    return xor(xor(anchor, first * 16_777_216), seed)
 
 
 def _filter_bits(key: Column) -> tuple[Column, Column]:
@@ -144,8 +178,20 @@ def _among(keys: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(np.searchsorted(ordered, keys), len(ordered) - 1)] == keys
 
 
-def _per_text(docs: DataFrame, schema: str, rows: Callable[[bytes, int], list], at_once: int = 500) -> DataFrame:
-    """Rows made from each text and its seed, ``at_once`` texts at a time.
+def _joined(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
+    """Consecutive texts of about ``JOINED_BYTES`` in all, and the number of the first."""
+    begin, size = 0, 0
+    for i, text in enumerate(texts):
+        if size and size + len(text) > JOINED_BYTES:
+            yield begin, texts[begin:i]
+            begin, size = i, 0
+        size += len(text)
+    yield begin, texts[begin:]
+
+
+def _per_text(docs: DataFrame, schema: str, rows: Callable[[list[bytes], np.ndarray], tuple], at_once: int = 500) -> DataFrame:
+    """Rows made from texts and their seeds, at most ``at_once`` texts at a time.
+    ``rows`` returns the number of each row's text, then the columns.
     ``schema`` begins with the columns id and seed if they are wanted."""
     with_id = schema.startswith("id ")
 
@@ -153,10 +199,14 @@ def _per_text(docs: DataFrame, schema: str, rows: Callable[[bytes, int], list],
         for batch in batches:
             for start in range(0, len(batch), at_once):
                 part = batch.slice(start, at_once)
-                made = [rows((t or "").encode(), s) for t, s in zip(part["text"].to_pylist(), part["seed"].to_pylist())]
-                columns = [pa.array(sum(c, []) if isinstance(c[0], list) else np.concatenate(c)) for c in zip(*made)]
+                texts, seeds, made = [(t or "").encode() for t in part["text"].to_pylist()], part["seed"].to_numpy(), []
+                for begin, some in _joined(texts):
+                    owner, *columns = rows(some, seeds[begin : begin + len(some)])
+                    made.append((owner + begin, *columns))
+                owner, *columns = (
+                    pa.array(chain(*c), pa.binary()) if isinstance(c[0], list) else pa.array(np.concatenate(c)) for c in zip(*made)
+                )
                 if with_id:
-                    owner = pa.array(np.repeat(np.arange(len(part)), [len(m[0]) for m in made]))
                     columns = [part["id"].take(owner), part["seed"].take(owner), *columns]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
@@ -253,13 +303,20 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Starts of the stretches that occurred before, as ranges (id, seed,
     first, last), for documents (id, seed, text)."""
     spark, id_type = docs.sparkSession, docs.schema["id"].dataType.simpleString()
-    anchors = _per_text(docs, "anchor long", lambda text, seed: [segments(np.frombuffer(text, np.uint8))[0]])
+
+    def anchors_of(texts: list[bytes], seeds: np.ndarray) -> tuple:
+        found = Segments(texts)
+        return found.text, found.anchor
+
+    anchors = _per_text(docs, "anchor long", anchors_of)
     twice = spark.sparkContext.broadcast(_filter(anchors.groupBy("anchor").count().where("count > 1"), "anchor"))
 
-    def shared(text: bytes, seed: int) -> list:
-        found = segments(np.frombuffer(text, np.uint8))
-        hit = _in_filter(found[0], twice.value)
-        return [c[hit] for c in found]
+    def shared(texts: list[bytes], seeds: np.ndarray) -> tuple:
+        found = Segments(texts)
+        found.keep(_in_filter(found.anchor, twice.value))
+        size = found.last - found.first
+        whole = PrefixHashes(found.data).of(found.first, found.last + PASSAGE) if len(size) else size
+        return found.text, found.anchor, whole, found.place(), found.place() + size
 
     head = f"id {id_type}, seed long, anchor long, "
     found = materialize(_per_text(docs, head + "whole long, first long, last long", shared), "segments")
@@ -274,7 +331,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     whole_ones = found.join(again, ["anchor", "whole"]).where(place != F.col("earliest")).select("id", "seed", "first", "last")
 
     contested = known.where("n is not null").select(
-        _occurrence(F.col("whole"), F.col("earliest.first"), F.col("earliest.seed")).alias("occurrence")
+        _occurrence(F.col("anchor"), F.col("earliest.first"), F.col("earliest.seed")).alias("occurrence")
     )
     wanted = spark.sparkContext.broadcast(_filter(contested, "occurrence"))
     holders = known.where("n is not null").select(F.col("earliest.seed").alias("seed"))
@@ -284,23 +341,27 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     crowded = np.sort(crowds.select("anchor").distinct().toArrow()["anchor"].to_numpy())
     apart = spark.sparkContext.broadcast(crowded)
 
-    def in_question(text: bytes, seed: int, in_crowd: bool) -> tuple[np.ndarray, ...]:
-        holds = _in_filter(np.array([seed]), holding.value)[0]
-        anchor, whole, first, last = segments(np.frombuffer(text if holds else b"", np.uint8))
-        hit = _in_filter(_occurrence(whole, first, seed), wanted.value) & (_among(anchor, apart.value) == in_crowd)
-        return anchor[hit], first[hit], last[hit]
-
-    def strings(text: bytes, seed: int) -> list:
-        anchor, first, last = in_question(text, seed, False)
-        return [anchor, first, [text[a : b + PASSAGE] for a, b in zip(first.tolist(), last.tolist())]]
-
-    def suffixes(text: bytes, seed: int) -> list:
-        _, first, last = in_question(text, seed, True)
-        if not len(first):
-            return [np.zeros(0, np.int64)] * 3
-        sizes, data = last - first + 1, np.frombuffer(text, np.uint8)
-        start = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        return [start, *(PrefixHashes(data, b).of(start, start + PASSAGE) for b in (BASES, MORE_BASES))]
+    def in_question(texts: list[bytes], seeds: np.ndarray, in_crowd: bool) -> Segments:
+        holds = _in_filter(seeds, holding.value)
+        found = Segments([t if h else b"" for t, h in zip(texts, holds.tolist())])
+        hit = _in_filter(_occurrence(found.anchor, found.place(), seeds[found.text]), wanted.value)
+        found.keep(hit & (_among(found.anchor, apart.value) == in_crowd))
+        return found
+
+    def strings(texts: list[bytes], seeds: np.ndarray) -> tuple:
+        found = in_question(texts, seeds, False)
+        data, ends = found.data.tobytes(), found.last + PASSAGE
+        return found.text, found.anchor, found.place(), [data[a:b] for a, b in zip(found.first.tolist(), ends.tolist())]
+
+    def suffixes(texts: list[bytes], seeds: np.ndarray) -> tuple:
+        found = in_question(texts, seeds, True)
+        if not len(found.first):
+            return (found.first,) * 4
+        sizes = found.last - found.first + 1
+        start = np.repeat(found.first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        text = np.repeat(found.text, sizes)
+        hashes = [PrefixHashes(found.data, b).of(start, start + PASSAGE) for b in (BASES, MORE_BASES)]
+        return text, start - found.begins[text], *hashes
 
     to_sort = (
         _per_text(docs, head + "first long, string binary", strings)
