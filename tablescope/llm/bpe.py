@@ -30,7 +30,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 SLICE_BYTES = 2_000_000  # of text that is worked on at once
 KNOWN_WORDS = 200_000  # encoded words that a task remembers, beside as many from before
-WORDS_AT_ONCE = 5_000  # words that one query encodes; it holds the rows of all their steps
+WORDS_AT_ONCE = 10_000  # words that one query encodes; it holds the rows of all their steps
 
 LONG_WORD = 100  # bytes
 
@@ -220,8 +220,8 @@ def encode(text: Column, tokens: list[bytes]) -> Column:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = Encoder(tokens)
         for batch in batches:
-            texts = [t or "" for t in batch]
-            yield pd.Series([ids for part in _slices(texts, SLICE_BYTES) for ids in encoder.encode(part)], dtype=object)
+            for part in _slices([t or "" for t in batch], SLICE_BYTES):
+                yield pd.Series(encoder.encode(part), dtype=object)
 
     return run(text)
 
@@ -233,8 +233,8 @@ def decode(ids: Column, tokens: list[bytes]) -> Column:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         decoder = Decoder(tokens)
         for batch in batches:
-            parts = _slices([i or b"" for i in batch], SLICE_BYTES)
-            yield pd.Series([text for part in parts for text in decoder.decode(part)], dtype=object)
+            for part in _slices([i or b"" for i in batch], SLICE_BYTES):
+                yield pd.Series(decoder.decode(part), dtype=object)
 
     return run(ids)
 
