@@ -13,14 +13,15 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.sources.tables import read_table
@@ -62,9 +63,11 @@ SELECT word, id FROM tokens WHERE done ORDER BY word, pos
 """
 
 #: One step for long words: contracts all pairs of the word's lowest rank.
-#: A merged token never forms a pair of lower rank than its own, so the pairs
-#: of equal rank would follow one another anyway.  A recursive query would hold
-#: the rows of all steps, which for a very long word are too many.
+#: This equals one pair after another in a trained vocabulary, where every token
+#: comes from parts of lower rank: if the merged token and a neighbour spelled a
+#: token of lower rank, its own parts would have met in an earlier step.
+#: A recursive query would hold the rows of all steps, which for a very long
+#: word are too many.
 LONG_STEP_SQL = """
 WITH neighbours AS (
     SELECT word, pos, id, lead(id) OVER by_place AS next_id, row_number() OVER by_place AS place
@@ -109,7 +112,7 @@ class Database:
 
 
 class Encoder(Database):
-    def __init__(self, tokens: list[bytes]):
+    def __init__(self, tokens: Sequence[bytes]):
         super().__init__()
         self.rank = {token: i for i, token in enumerate(tokens)}
         self.known: dict[str, bytes] = {}
@@ -120,7 +123,8 @@ class Encoder(Database):
             for i in range(1, len(t))
             if t[:i] in self.rank and t[i:] in self.rank
         ]
-        self._table("merges", **dict(zip(("first_id", "second_id", "id"), np.array(pairs or [(-1, -1, -1)], np.int32).T)))
+        first, second, merged = np.array(pairs or [(-1, -1, -1)], np.int32).T
+        self._table("merges", first_id=first, second_id=second, id=merged)
         self.byte_ids = np.array([self.rank[bytes([b])] for b in range(256)], np.int32)
 
     def _learn(self, words: list[str]) -> None:
@@ -183,7 +187,7 @@ class Encoder(Database):
 
 
 class Decoder(Database):
-    def __init__(self, tokens: list[bytes]):
+    def __init__(self, tokens: Sequence[bytes]):
         super().__init__()
         self._table("vocabulary", id=np.arange(len(tokens), dtype=np.int32), piece=[t.hex() for t in tokens])
 
@@ -213,38 +217,30 @@ def _slices(values: list, limit: int) -> Iterator[list]:
         yield part
 
 
-def encode(text: Column, tokens: list[bytes]) -> Column:
-    """Token ids of a text column, as binary; NULL is encoded like ''."""
-
-    @F.pandas_udf("binary")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(tokens)
-        for batch in batches:
-            for part in _slices([t or "" for t in batch], SLICE_BYTES):
-                yield pd.Series(encoder.encode(part), dtype=object)
-
-    return run(text)
-
-
-def decode(ids: Column, tokens: list[bytes]) -> Column:
-    """The bytes that a binary column of token ids stands for."""
-
-    @F.pandas_udf("binary")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        decoder = Decoder(tokens)
-        for batch in batches:
-            for part in _slices([i or b"" for i in batch], SLICE_BYTES):
-                yield pd.Series(decoder.decode(part), dtype=object)
-
-    return run(ids)
+@lru_cache(maxsize=1)
+def _coders(tokens: tuple[bytes, ...]) -> tuple[Encoder, Decoder]:
+    """The encoder and decoder of this Python process.  Tasks that it runs one
+    after another share them, so that common words are encoded once."""
+    return Encoder(tokens), Decoder(tokens)
 
 
 def tokenize(docs: DataFrame, tokens: list[bytes], text_col: str = "text") -> DataFrame:
     """Add ``token_ids`` (binary), ``n_tokens`` and ``decoded`` (the bytes that
     the ids decode to).  A NULL or empty text has no tokens."""
-    encoded = docs.withColumn("token_ids", encode(F.col(text_col), tokens))
-    return encoded.withColumn("n_tokens", (F.length("token_ids") / 4).cast("long")).withColumn(
-        "decoded", decode(F.col("token_ids"), tokens)
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, decoder = _coders(tuple(tokens))
+        for batch in batches:
+            for part in _slices([t or "" for t in batch], SLICE_BYTES):
+                ids = encoder.encode(part)
+                yield pd.DataFrame({"ids": ids, "decoded": decoder.decode(ids)})
+
+    return (
+        docs.withColumn("token_ids", run(F.col(text_col)))
+        .withColumn("decoded", F.col("token_ids.decoded"))
+        .withColumn("token_ids", F.col("token_ids.ids"))
+        .withColumn("n_tokens", (F.length("token_ids") / 4).cast("long"))
     )
 
 
