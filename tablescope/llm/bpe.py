@@ -30,7 +30,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Words are cut out by this pattern and encoded one by one.
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 SLICE_BYTES = 2_000_000  # of text that is worked on at once
-KNOWN_WORDS = 200_000  # encoded words that a task remembers, beside as many from before
+KNOWN_WORDS = 400_000  # encoded words that a task remembers, beside as many from before
 WORDS_AT_ONCE = 10_000  # words that one query encodes; it holds the rows of all their steps
 
 LONG_WORD = 100  # bytes
