@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from tablescope.functions.columns import numeric_value, value_as_text
 from tablescope.operators.profiling import distinct_counts
-from tablescope.operators.quantiles import exact_quantiles
+from tablescope.operators.quantiles import exact_quantiles, running_counts
 from tablescope.plans.profile import chart_specs, insight_texts
 from tablescope.plans.requests import _payload_field
 from tablescope.sources.extraction import _number_text
@@ -74,3 +74,18 @@ def test_each_finding():
     assert "9 rows" in full["shape"] and "2 numeric" in full["roles"] and "b lacks 12.5%" in full["missing"]
     assert "0.88" in full["correlation"] and "a" in full["targets"] and "a." in full["skew"]
     assert [k for k, _ in insight_texts(facts({"a": "text"}))] == ["shape", "roles", "missing"]
+
+
+def test_no_task_gets_all_values_of_a_column(spark):
+    rows = spark.range(5000).select((F.col("id") % 1).alias("k"), F.col("id").cast("double").alias("v"), F.lit(1).alias("c"))
+    quantiles, ranks = exact_quantiles(rows, ["k"], [0.25, 0.5], max_buffer=10), running_counts(rows, ["k"])
+    assert [tuple(r) for r in quantiles.collect()] == [(0, 5000, 1249.75, 2499.5)]
+    # Joining split points by the column alone would shuffle all its values into one task.
+    plans = [found._jdf.queryExecution().executedPlan().toString() for found in (quantiles, ranks)]
+    assert all("BroadcastHashJoin" in plan for plan in plans)
+
+
+def test_quantiles_of_keys_with_few_and_many_values(spark):
+    rows = spark.range(1000).select(F.when(F.col("id") < 5, "few").otherwise("many").alias("k"), F.col("id").cast("double").alias("v"))
+    found = exact_quantiles(rows, ["k"], [0.0, 0.5], max_buffer=10)
+    assert sorted(map(tuple, found.collect())) == [("few", 5, 0.0, 2.0), ("many", 995, 5.0, 502.0)]
