@@ -176,6 +176,8 @@ def outlier_fences(
     if approx:
         q = approx_quantiles(long, ["column"], [0.25, 0.75])
     else:
+        if max_distinct is None:
+            max_distinct = _distinct_hint(column_facts(df, cols), cols)
         q = exact_quantiles(long, ["column"], [0.25, 0.75], max_distinct=max_distinct)
     fences = {}
     for r in q.collect():
