@@ -74,3 +74,15 @@ def test_scatter_samples_have_an_exact_size(spark, table):
     every = {(r["id"], r["v"]) for r in table.collect()}
     assert {(r[3], r[4]) for r in found if r[0] == "b"} <= every
     assert B.batch_charts(table, specs, [], ["id"]).where("key = 'a'").count() == 200
+
+
+def test_the_rows_of_all_charts_are_never_broadcast(spark, table, tmp_path):
+    """A file small enough to broadcast grows with every chart drawn from it."""
+    table.write.parquet(str(tmp_path / "rows"))
+    saved = spark.read.parquet(str(tmp_path / "rows"))
+    specs = [B.spec(f"{y} {g}", "box", y, g) for y in ("v", "w", "id") for g in ("g", "w", "id", None)]
+    out = B.batch_charts(saved, specs, [], ["id"])
+    plan = out._jdf.queryExecution().sparkPlan().toString()
+    assert "ShuffledHashJoin" in plan and plan.count("BroadcastHashJoin") == 1  # the names of the charts
+    medians = {r["series"]: r["y"] for r in out.where("key = 'v g' and label = 'median'").collect()}
+    assert medians == {r["group"]: r["median"] for r in charts.box_stats(saved, "v", "g", k=None).collect()}
