@@ -7,7 +7,9 @@ followed by one projection over the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +23,9 @@ from tablescope.functions.parsing import (
 from tablescope.operators.concurrent import run_together
 from tablescope.operators.quantiles import approx_quantiles, exact_quantiles
 
+#: First rows of a table, for each value wanted, that are searched for the first values of all columns.
+FIRST_ROWS = 10
+
 
 def _numeric_fields(df: DataFrame) -> list[T.StructField]:
     return [f for f in df.schema.fields if is_numeric(f.dataType)]
@@ -219,23 +224,33 @@ def clip_outliers(
 
 def first_values(df: DataFrame, columns: list[str], order_by: list[str], k: int = 10) -> DataFrame:
     """``(column, rank, value)``: the first ``k`` non-null values per column in
-    ``order_by`` order, in one pass (a per-column top-k window, which Spark
-    limits before the shuffle)."""
-    if not columns:
-        return df.sparkSession.createDataFrame([], "column string, rank int, value string")
+    ``order_by`` order.
+
+    The first rows of the table hold them for most columns.  Columns with more
+    gaps are searched on their own.  Either way a task keeps a few rows and
+    sorts nothing, however many it reads.
+    """
     keys = [col_ref(c).alias(f"_o{i}") for i, c in enumerate(order_by)]
-    long = df.select(
-        *keys,
-        F.inline(
-            F.array(*[F.struct(F.lit(c).alias("column"), col_ref(c).cast("string").alias("value")) for c in columns])
-        ),
-    ).where(F.col("value").isNotNull())
-    w = Window.partitionBy("column").orderBy(*[F.col(f"_o{i}") for i in range(len(order_by))])
-    return (
-        long.withColumn("rank", F.row_number().over(w).cast("int"))
-        .where(F.col("rank") <= k)
-        .select("column", "rank", "value")
-    )
+    order = [F.col(f"_o{i}") for i in range(len(order_by))]
+
+    def first_rows(rows: DataFrame, n: int) -> DataFrame:
+        return rows.orderBy(*order).limit(n).drop(*[f"_o{i}" for i in range(len(order_by))])
+
+    texts = [col_ref(c).cast("string").alias(f"_v{i}") for i, c in enumerate(columns)]
+    head = first_rows(df.select(*keys, *texts), FIRST_ROWS * k).collect() if columns else []
+    found = {c: [r[i] for r in head if r[i] is not None][:k] for i, c in enumerate(columns)}
+    if len(head) == FIRST_ROWS * k:
+        rest = [
+            first_rows(df.select(*keys, F.lit(c).alias("column"), text.alias("value")).where(F.col("value").isNotNull()), k)
+            for c, text in zip(columns, texts)
+            if len(found[c]) < k
+        ]
+        if rest:
+            found |= {c: [] for c in columns if len(found[c]) < k}
+            for r in reduce(DataFrame.unionByName, rest).collect():
+                found[r["column"]].append(r["value"])
+    ranked = [(c, rank, value) for c, values in found.items() for rank, value in enumerate(values, 1)]
+    return df.sparkSession.createDataFrame(ranked, "column string, rank int, value string")
 
 
 def _string_columns(df: DataFrame) -> list[str]:
