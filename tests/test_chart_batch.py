@@ -86,3 +86,11 @@ def test_the_rows_of_all_charts_are_never_broadcast(spark, table, tmp_path):
     assert "ShuffledHashJoin" in plan and plan.count("BroadcastHashJoin") == 1  # the names of the charts
     medians = {r["series"]: r["y"] for r in out.where("key = 'v g' and label = 'median'").collect()}
     assert medians == {r["group"]: r["median"] for r in charts.box_stats(saved, "v", "g", k=None).collect()}
+
+
+def test_charts_of_the_largest_groups_rank_no_others(spark, table):
+    specs = [B.spec("slices", "pie", "id", top=20), B.spec("bars", "counts", "id", top=3)]
+    out = B.batch_charts(table, specs, [], ["id"])
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("WindowGroupLimit") == 2
+    found = [(r["key"], r["y"]) for r in out.collect()]
+    assert sorted(found) == [("bars", 1.0)] * 3 + [("slices", 5.0)] * 20  # shares of the slices drawn
