@@ -22,6 +22,7 @@ from tablescope.functions.parsing import (
 )
 from tablescope.operators.concurrent import run_together
 from tablescope.operators.quantiles import approx_quantiles, exact_quantiles
+from tablescope.operators.rows import dealt_rows
 
 #: First rows of a table, for each value wanted, that are searched for the first values of all columns.
 FIRST_ROWS = 10
@@ -132,7 +133,7 @@ def mode_fill_values(
     chosen = _gated({c: facts[c]["missing_pct"] for c in cols if c in facts}, max_missing_pct)
     if not chosen:
         return {}
-    long = df.select(
+    long = dealt_rows(df.select(*[col_ref(c) for c in chosen])).select(
         F.inline(
             F.array(*[F.struct(F.lit(c).alias("column"), col_ref(c).cast("string").alias("v")) for c in chosen])
         )
