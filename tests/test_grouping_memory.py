@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tablescope.operators import cleaning, rows
+from tablescope.operators import cleaning, profiling, rows
 
 
 @pytest.fixture
@@ -19,7 +19,7 @@ def shares(monkeypatch):
         seen.append(max(r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()))
         return out
 
-    for module in (cleaning,):
+    for module in (cleaning, profiling):
         monkeypatch.setattr(module, "dealt_rows", dealt)
     return seen
 
@@ -33,3 +33,9 @@ def test_modes_of_many_values(spark, shares):
     fills = cleaning.mode_fill_values(table(spark))
     assert {c: value for c, (value, _) in fills.items()} == {"text": "text 1"}
     assert shares and max(shares) < 400
+
+
+def test_distinct_counts_of_many_values(spark, shares):
+    counts = profiling.distinct_counts(table(spark)).collect()
+    assert {r["position"]: r["ndv"] for r in counts} == {0: 2000, 1: 1000, 2: 2}
+    assert shares and max(shares) < 400
