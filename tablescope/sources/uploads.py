@@ -28,6 +28,7 @@ from tablescope.functions.parsing import (
     INTEGER_PATTERN,
     NA_TOKENS,
 )
+from tablescope.sources.batches import each_row, in_batches
 
 RECORD_SCHEMA = T.StructType(
     [
@@ -55,21 +56,19 @@ def split_records(text: str, sep: str) -> list[list[str]]:
     return [row for row in reader]
 
 
+_ARROW_RECORD = pa.schema([("file_id", pa.int64()), ("record_no", pa.int64()), ("fields", pa.list_(pa.string()))])
+
+
+def _files_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[list[str]]]]:
+    """Each file that has a body, with its records."""
+    for fid, sep, body in each_row(batches, "file_id", "sep", "body"):
+        if body is not None:
+            yield fid, split_records(decode_body(body), sep or ",")
+
+
 def _records_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, nos, fields = [], [], []
-        cols = batch.to_pydict()
-        for fid, sep, body in zip(cols["file_id"], cols["sep"], cols["body"]):
-            if body is None:
-                continue
-            for i, rec in enumerate(split_records(decode_body(body), sep or ",")):
-                ids.append(fid)
-                nos.append(i)
-                fields.append(rec)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(nos, pa.int64()), pa.array(fields, pa.list_(pa.string()))],
-            names=["file_id", "record_no", "fields"],
-        )
+    rows = ((fid, i, rec) for fid, recs in _files_of_batches(batches) for i, rec in enumerate(recs))
+    return in_batches(rows, _ARROW_RECORD)
 
 
 HEADED_RECORD_SCHEMA = T.StructType(
@@ -78,28 +77,8 @@ HEADED_RECORD_SCHEMA = T.StructType(
 
 
 def _headed_records_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, nos, fields, headers = [], [], [], []
-        cols = batch.to_pydict()
-        for fid, sep, body in zip(cols["file_id"], cols["sep"], cols["body"]):
-            if body is None:
-                continue
-            recs = split_records(decode_body(body), sep or ",")
-            header = recs[0] if recs else []
-            for i, rec in enumerate(recs[1:], start=1):
-                ids.append(fid)
-                nos.append(i)
-                fields.append(rec)
-                headers.append(header)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(ids, pa.int64()),
-                pa.array(nos, pa.int64()),
-                pa.array(fields, pa.list_(pa.string())),
-                pa.array(headers, pa.list_(pa.string())),
-            ],
-            names=["file_id", "record_no", "fields", "header"],
-        )
+    rows = ((fid, i, rec, recs[0]) for fid, recs in _files_of_batches(batches) for i, rec in enumerate(recs[1:], start=1))
+    return in_batches(rows, _ARROW_RECORD.append(pa.field("header", pa.list_(pa.string()))))
 
 
 # Executors may not have this package installed; ship the parser's code.
