@@ -31,6 +31,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablescope.sources.batches import each_row, in_batches
+
 TABLE_SCHEMA = T.StructType(
     [
         T.StructField("source_id", T.LongType()),
@@ -360,24 +362,20 @@ def xlsx_tables(body: bytes) -> list[tuple[int, str, list, list]]:
 # ------------------------------------------------------- Spark entry points
 
 
+TABLES_PER_BATCH = 100
+
+
 def _tables_batches(kind_of, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        cols = batch.to_pydict()
-        out = {k: [] for k in _ARROW_TABLE.names}
-        for sid, kind, doc in zip(cols["source_id"], cols["kind"], cols["doc"]):
+    def tables() -> Iterator[tuple]:
+        for sid, kind, doc in each_row(batches, "source_id", "kind", "doc"):
             try:
-                found = kind_of(kind, doc)
+                found = [(*table, None) for table in kind_of(kind, doc)]
             except Exception as exc:
-                found = None
-                err = f"{type(exc).__name__}: {exc}"
-            if found is None:
-                for k, v in zip(_ARROW_TABLE.names, (sid, None, None, None, None, err)):
-                    out[k].append(v)
-                continue
-            for index, title, headers, rows in found:
-                for k, v in zip(_ARROW_TABLE.names, (sid, index, title, headers, rows, None)):
-                    out[k].append(v)
-        yield pa.RecordBatch.from_pydict(out, schema=_ARROW_TABLE)
+                found = [(None, None, None, None, f"{type(exc).__name__}: {exc}")]
+            for table in found:
+                yield sid, *table
+
+    return in_batches(tables(), _ARROW_TABLE, TABLES_PER_BATCH)
 
 
 def _parse_document(kind: str, doc):
@@ -405,10 +403,9 @@ def _xlsx_first_sheet_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             ("error", pa.string()),
         ]
     )
-    for batch in batches:
-        cols = batch.to_pydict()
-        out = {k: [] for k in schema.names}
-        for fid, body in zip(cols["file_id"], cols["body"]):
+
+    def rows() -> Iterator[tuple]:
+        for fid, body in each_row(batches, "file_id", "body"):
             try:
                 wb = Workbook(body)
                 if not wb.sheets:
@@ -418,9 +415,9 @@ def _xlsx_first_sheet_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             except Exception as exc:
                 found = [(None, None, None, None, f"{type(exc).__name__}: {exc}")]
             for row in found:
-                for k, v in zip(schema.names, (fid, *row)):
-                    out[k].append(v)
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
+                yield fid, *row
+
+    return in_batches(rows(), schema)
 
 
 # Executors may not have this package installed; ship the parsers' code.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 
-from tablescope.sources import uploads
+from tablescope.sources import extraction, uploads
 from tablescope.sources.batches import ROWS_PER_BATCH
 
 
@@ -15,3 +15,11 @@ def test_records_of_many_files():
         found = list(parse(iter([files])))
         assert max(len(b) for b in found) <= ROWS_PER_BATCH
         assert pa.Table.from_batches(found)["file_id"].to_pylist() == [i for i in range(19) for _ in range(records)]
+
+
+def test_tables_of_many_pages():
+    page = "<table><tr><th>h</th></tr><tr><td>x</td></tr></table>" * 30
+    pages = pa.RecordBatch.from_pydict({"source_id": list(range(20)), "kind": ["html"] * 20, "doc": [page] * 20})
+    found = list(extraction._extract(iter([pages])))
+    assert max(len(b) for b in found) <= extraction.TABLES_PER_BATCH
+    assert pa.Table.from_batches(found)["source_id"].to_pylist() == [i for i in range(20) for _ in range(30)]
