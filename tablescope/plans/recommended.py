@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablescope.functions.columns import numeric_value
 from tablescope.operators import charts, correlation
+from tablescope.operators.rows import dealt_rows
 from tablescope.plans.profile import Facts, chart_specs, gather_facts, target_analysis
 
 CHART_COLUMNS = {
@@ -85,11 +86,11 @@ def _merged(points: DataFrame) -> DataFrame:
 
 def _scatter(df: DataFrame, columns: list[str], facts: Facts) -> DataFrame:
     x, y, *z = columns
-    return _merged(charts.scatter_points(df, x, y, color=_color_column(facts, columns), z=z[0] if z else None))
+    return _merged(charts.scatter_points(dealt_rows(df), x, y, color=_color_column(facts, columns), z=z[0] if z else None))
 
 
 def _pairplot(df: DataFrame, columns: list[str], facts: Facts) -> DataFrame:
-    points = _merged(charts.pair_points(df, columns, color=_color_column(facts, columns)))
+    points = _merged(charts.pair_points(dealt_rows(df), columns, color=_color_column(facts, columns)))
     return points.withColumnsRenamed({"x_name": "series", "y_name": "label"})
 
 

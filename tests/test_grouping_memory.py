@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablescope.operators import cleaning, profiling, rows
+from tablescope.plans import recommended
+from tablescope.plans.profile import gather_facts
 
 
 @pytest.fixture
@@ -19,7 +21,7 @@ def shares(monkeypatch):
         seen.append(max(r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()))
         return out
 
-    for module in (cleaning, profiling):
+    for module in (cleaning, profiling, recommended):
         monkeypatch.setattr(module, "dealt_rows", dealt)
     return seen
 
@@ -39,3 +41,14 @@ def test_distinct_counts_of_many_values(spark, shares):
     counts = profiling.distinct_counts(table(spark)).collect()
     assert {r["position"]: r["ndv"] for r in counts} == {0: 2000, 1: 1000, 2: 2}
     assert shares and max(shares) < 400
+
+
+@pytest.mark.parametrize("kind, points", [("scatter", 2000), ("scatter3d", 2000), ("pairplot", 12000)])
+def test_merged_points_of_many_values(spark, shares, kind, points):
+    columns = ["a", "b", "c"][: 2 if kind == "scatter" else 3]
+    df = spark.range(2000).coalesce(1).selectExpr("id * 1.5D as a", "id % 1000 * 0.5D as b", "id % 700 * 0.1D as c", "id % 3 = 0 as color")
+    facts = gather_facts(df)
+    shares.clear()
+    merged = recommended.DRAWN_BY[kind](df, columns, facts)
+    assert sum(r["count"] for r in merged.collect()) == points
+    assert shares and max(shares) < 400
